@@ -1,14 +1,15 @@
 """Restart-safe table writes without deleting anything.
 
 A write to ``path`` goes to a fresh attempt folder ``path/_attempts/<stamp>``.
-Spark's output committer creates ``_SUCCESS`` there only when the whole job
-has committed, so a stopped or failed write leaves an attempt without the
-marker, which readers ignore. Readers take the newest committed attempt, so a
-new write replaces the old contents as one step, and no reader ever sees a
-partial output. Nothing is removed: superseded attempts stay until the owner
-of the folder cleans it up.
-
-Listing uses Spark's ``binaryFile`` source, so it works on any Hadoop file
+Once Spark has committed that job, a one-line commit record naming the
+attempt is written (itself a committed Spark write) below ``path/_commits``.
+A stopped or failed write leaves an attempt without a record, which readers
+ignore. Readers take the newest recorded attempt, so a new write replaces the
+old contents as one step, and no reader ever sees a partial output. Nothing
+is removed: superseded attempts stay until the owner of the folder cleans it
+up.
+
+Records are read with Spark's text source, so this works on any Hadoop file
 system the session can reach.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ATTEMPTS = "_attempts"
+COMMITS = "_commits"
 
 
 def new_attempt(path: str) -> str:
@@ -32,14 +34,39 @@ def new_attempt(path: str) -> str:
 
 def committed_attempts(spark: SparkSession, path: str) -> list[str]:
     """Committed attempt folders of ``path``, oldest first."""
-    pattern = f"{path.rstrip('/')}/{ATTEMPTS}/*/_SUCCESS"
+    base = path.rstrip("/")
     try:
-        markers = (spark.read.format("binaryFile").load(pattern)
-                   .select(F.col("path")).collect())
+        records = (spark.read.option("recursiveFileLookup", "true")
+                   .text(f"{base}/{COMMITS}").collect())
     except AnalysisException:
         return []
-    folders = {m["path"].rsplit("/", 1)[0] for m in markers}
-    return sorted(folders, key=lambda p: p.rsplit("/", 1)[-1])
+    names = sorted({r["value"].strip() for r in records if r["value"].strip()})
+    return [f"{base}/{ATTEMPTS}/{n}" for n in names]
+
+
+def committed_children(spark: SparkSession, parent: str) -> dict[str, str]:
+    """``{child name: newest committed attempt}`` for every committed
+    ``parent/<child>`` (for example one folder per streaming micro-batch)."""
+    base = parent.rstrip("/")
+    try:
+        records = (spark.read.option("recursiveFileLookup", "true")
+                   .text(f"{base}/*/{COMMITS}")
+                   .select("value", F.col("_metadata.file_path").alias("file")).collect())
+    except AnalysisException:
+        return {}
+    latest: dict[str, str] = {}
+    for r in records:
+        name = r["value"].strip()
+        child = r["file"].split(f"/{COMMITS}/", 1)[0].rsplit("/", 1)[-1]
+        if name and name > latest.get(child, ""):
+            latest[child] = name
+    return {child: f"{base}/{child}/{ATTEMPTS}/{name}" for child, name in latest.items()}
+
+
+def _record(spark: SparkSession, path: str, attempt: str) -> None:
+    name = attempt.rsplit("/", 1)[-1]
+    (spark.createDataFrame([(name,)], "value string").coalesce(1)
+     .write.mode("errorifexists").text(f"{path.rstrip('/')}/{COMMITS}/{name}"))
 
 
 def latest_committed(spark: SparkSession, path: str) -> str | None:
@@ -68,6 +95,7 @@ def write(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(attempt)
+    _record(df.sparkSession, path, attempt)
     return attempt
 
 
