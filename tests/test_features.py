@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from churnlab.plans import features, matrices
-from conftest import assert_matches_sql
+from compare import assert_matches_sql
 
 CASES = [
     (features.decode_dates, features.DECODE_DATES_SQL),

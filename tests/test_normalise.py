@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import normalize, quantiles
 from churnlab.plans import matrix_ops, normalise
-from conftest import assert_matches_sql
+from compare import assert_matches_sql
 
 CASES = [
     (normalise.column_profile, normalise.COLUMN_PROFILE_SQL),
