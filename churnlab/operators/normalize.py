@@ -1,8 +1,8 @@
 """Feature normaliser: pick continuous columns, z-score, flag gaps, fill, clip.
 
-Fitting is one aggregation pass over the matrix (distinct count with NULL as
-a value, max, count, mean, sample sd and NULL count per feature); only that
-one row of statistics reaches the driver. Transforming is one ``select`` of
+Fitting is one aggregation pass over the matrix (min, max, count, mean and
+sample sd per feature), plus a small second pass for columns whose value
+count the first leaves open; only rows of statistics reach the driver. Transforming is one ``select`` of
 column expressions, so it is a narrow, codegen'd map with no shuffle, and the
 fitted statistics can be saved and applied to any other cohort.
 
@@ -28,7 +28,6 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.operators.profile import distinct_with_null
 
 
 @dataclass
@@ -88,21 +87,46 @@ class NormaliserFit:
 
 
 def fit(df: DataFrame, features, nstds: float = 2.0) -> NormaliserFit:
-    """Fit picked columns, means, sds, gaps and clip bounds in one pass."""
+    """Fit picked columns, means, sds, gaps and clip bounds.
+
+    The rule "more than two distinct values, NULL counted as one" needs no
+    distinct count: with a NULL it holds exactly when min < max; without one,
+    exactly when some value lies strictly between min and max. So the fit is
+    one plain aggregation (no per-column distinct expansion), plus a second
+    one only for columns that the first leaves undecided. ``distinct_values``
+    is therefore recorded as a lower bound capped at 3.
+    """
     features = list(features)
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(features):
         x = F.col(c).cast("double")
-        aggs += [distinct_with_null(c).alias(f"d{i}"), F.max(x).alias(f"mx{i}"),
+        aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"mx{i}"),
                  F.count(F.col(c)).alias(f"n{i}"), F.avg(x).alias(f"mu{i}"),
                  F.stddev_samp(x).alias(f"sd{i}")]
     stats = df.agg(*aggs).first()
     rows = int(stats["rows"])
+    undecided = [i for i, c in enumerate(features)
+                 if stats[f"n{i}"] == rows and stats[f"lo{i}"] is not None
+                 and stats[f"lo{i}"] < stats[f"mx{i}"]]
+    inner = {}
+    if undecided:
+        checks = [F.max(((F.col(features[i]).cast("double") > F.lit(stats[f"lo{i}"]))
+                         & (F.col(features[i]).cast("double") < F.lit(stats[f"mx{i}"])))
+                        .cast("int")).alias(f"b{i}") for i in undecided]
+        found = df.agg(*checks).first()
+        inner = {i: bool(found[f"b{i}"]) for i in undecided}
     fitted = []
     for i, c in enumerate(features):
-        d, mx, n = int(stats[f"d{i}"] or 0), stats[f"mx{i}"], int(stats[f"n{i}"])
-        picked = d > 2 and mx is not None and mx > 1
-        cf = ColumnFit(name=c, distinct_values=d, max_value=mx, count=n, nulls=rows - n,
+        lo, mx, n = stats[f"lo{i}"], stats[f"mx{i}"], int(stats[f"n{i}"])
+        has_null = n < rows
+        if lo is None:
+            distinct = 1 if rows else 0
+        elif lo == mx:
+            distinct = 1 + int(has_null)
+        else:
+            distinct = 3 if (has_null or inner.get(i)) else 2
+        picked = distinct > 2 and mx is not None and mx > 1
+        cf = ColumnFit(name=c, distinct_values=distinct, max_value=mx, count=n, nulls=rows - n,
                        mean=stats[f"mu{i}"], sd=stats[f"sd{i}"], picked=picked)
         if picked:
             spread = math.sqrt((n - 1) / (rows - 1)) if rows > 1 and n > 1 else 0.0

@@ -17,7 +17,9 @@ snapshots after the member and last-payment blocks.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -50,17 +52,25 @@ class StagedBuild:
         self.as_of = as_of
         self.cohort_stage = "train" if preset.cohort == "train_cohort" else "base"
         self._shared: dict[str, DataFrame] = {}
+        self._committed: dict[str, str] | None = None
+        self._lock = threading.RLock()
 
     # -- stage paths
 
     def path(self, stage: str) -> str:
         return f"{self.root}/{stage}"
 
+    def committed_stages(self) -> dict[str, str]:
+        """``{stage: committed folder}``, listed once (one small job) per build."""
+        if self._committed is None:
+            self._committed = committed.committed_children(self.spark, self.root)
+        return self._committed
+
     def done(self, stage: str) -> bool:
-        return committed.latest_committed(self.spark, self.path(stage)) is not None
+        return stage in self.committed_stages()
 
     def read(self, stage: str) -> DataFrame:
-        return committed.read(self.spark, self.path(stage))
+        return self.spark.read.parquet(self.committed_stages()[stage])
 
     # -- stage contents
 
@@ -78,6 +88,10 @@ class StagedBuild:
             "msno", *self._label(), *[exprs[c].alias(c) for c in MEMBER_STAGE_COLUMNS + tuple(extra)])
 
     def _transaction_summary(self) -> DataFrame:
+        with self._lock:
+            return self._transaction_summary_locked()
+
+    def _transaction_summary_locked(self) -> DataFrame:
         if "tx" not in self._shared:
             cohort = self._cohort()
             if "is_churn" not in cohort.columns:
@@ -87,6 +101,10 @@ class StagedBuild:
         return self._shared["tx"]
 
     def _usage_summary(self) -> DataFrame:
+        with self._lock:
+            return self._usage_summary_locked()
+
+    def _usage_summary_locked(self) -> DataFrame:
         if "ul" not in self._shared:
             cohort = self._cohort()
             if "is_churn" not in cohort.columns:
@@ -142,24 +160,59 @@ class StagedBuild:
             out.insert(7, ("model_trans", self._snapshot_payments))
         return out
 
+    def requires(self, stage: str) -> tuple[str, ...]:
+        """Stages whose committed output ``stage`` reads."""
+        if stage == self.cohort_stage:
+            return ()
+        if stage == "model":
+            return ("trans_last", "mems", "ulogs_count", "ulogs_sum")
+        if stage == "model_mem":
+            return ("mems",)
+        if stage == "model_trans":
+            return ("model_mem", "trans_last")
+        return (self.cohort_stage,)
+
     # -- running
 
-    def run(self, until: str | None = None) -> list[str]:
-        """Write every stage without a commit, in order; returns the stages
-        written by this run. With ``until``, stop after that stage."""
-        written = []
+    def _write(self, name: str, make: Callable[[], DataFrame]) -> None:
+        folder = committed.write(make(), self.path(name))
+        with self._lock:
+            self.committed_stages()[name] = folder
+
+    def run(self, until: str | None = None, parallel: int = 4) -> list[str]:
+        """Write every stage without a commit; returns the stages written by
+        this run.
+
+        Stages whose inputs are committed run together (``parallel`` Spark
+        jobs at once), so independent blocks share the cluster. With
+        ``until``, stages run one by one in order and stop after that stage.
+        """
+        written: list[str] = []
+        stages = self.stages()
         try:
-            for name, make in self.stages():
-                if not self.done(name):
-                    committed.write(make(), self.path(name))
-                    written.append(name)
-                if name == until:
-                    break
+            if until is not None:
+                for name, make in stages:
+                    if not self.done(name):
+                        self._write(name, make)
+                        written.append(name)
+                    if name == until:
+                        break
+                return written
+            pending = {name: make for name, make in stages if not self.done(name)}
+            with ThreadPoolExecutor(max_workers=parallel) as pool:
+                while pending:
+                    ready = [n for n in pending if all(self.done(r) for r in self.requires(n))]
+                    if not ready:
+                        raise RuntimeError(f"stages {sorted(pending)} wait on missing inputs")
+                    list(pool.map(lambda n: self._write(n, pending[n]), ready))
+                    for n in ready:
+                        written.append(n)
+                        del pending[n]
+            return written
         finally:
             for df in self._shared.values():
                 df.unpersist()
             self._shared.clear()
-        return written
 
     def matrix(self) -> DataFrame:
         return self.read("model")

@@ -56,3 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root."""
     return f"{checkpoint_root(spark)}/churnlab/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage before iterative work: every later pass reads these
+    files, and a lost executor costs a re-read, not a recomputation of the
+    whole plan.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
