@@ -29,6 +29,8 @@ READ_OPTIONS = {
     # With "NA" as the null token an unquoted empty field is NULL while a
     # quoted empty field stays empty text.
     "nullValue": "NA",
+    # Quotes inside quoted text are doubled (RFC 4180), not backslash-escaped.
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -39,6 +41,7 @@ WRITE_OPTIONS = {
     "header": "true",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escapeQuotes": "true",
