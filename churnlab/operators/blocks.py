@@ -68,6 +68,14 @@ def usage_expressions(cap: int = 25) -> dict[str, Column]:
     }
 
 
+def payers(transactions: DataFrame) -> DataFrame:
+    """Members with at least one payment row. Written as the keys of the
+    latest-date aggregate, so a plan that also takes last-day rows shares
+    that aggregate's shuffle instead of scanning payments again."""
+    return latest.latest_maximum(transactions.select("msno", "transaction_date"),
+                                 "msno", "transaction_date").select("msno")
+
+
 def last_day_payments(transactions: DataFrame, one_per_member: bool = False) -> DataFrame:
     """The payment rows on each member's last payment day.
 

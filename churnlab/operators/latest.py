@@ -1,9 +1,13 @@
 """Latest rows per key.
 
-Written as a ranking window with an equality filter on rank 1, which Spark
-plans as a partial ``WindowGroupLimit`` before the shuffle: each map task
-keeps only its local latest rows per key, so a member with a huge history (a
-hot key) ships only its last-day rows, not its whole history.
+All rows on a key's latest value (``latest_rows``) are found by a partial
+aggregate of the maximum per key and an inner join back on (key, value): a
+hot key costs one partial row per task in the aggregate, and in the join the
+skewed side can be split by adaptive execution, since each (key, value) meets
+a single maximum row. One row per key (``latest_row``, ``first_row_by``) is a
+``row_number() == 1`` window, which Spark plans with a partial
+``WindowGroupLimit`` before the shuffle, so each map task ships at most one
+row per key.
 """
 
 from __future__ import annotations
@@ -16,14 +20,21 @@ def _order(columns) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in columns]
 
 
+def latest_maximum(df: DataFrame, key: str = "msno", order_col: str = "transaction_date",
+                   alias: str = "_latest") -> DataFrame:
+    """One row per key: its largest non-NULL ``order_col`` (NULL if none)."""
+    return df.groupBy(key).agg(F.max(order_col).alias(alias))
+
+
 def latest_rows(df: DataFrame, key: str = "msno", order_col: str = "transaction_date") -> DataFrame:
     """All rows whose ``order_col`` equals the key's largest non-NULL value.
 
     Ties and exact repeats are all kept. When every value of a key is NULL,
-    all of its rows are returned.
+    all of its rows are returned (the join matches NULL to NULL).
     """
-    w = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last())
-    return df.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    top = latest_maximum(df, key, order_col).withColumnRenamed(key, "_key")
+    cond = (df[key] == top["_key"]) & df[order_col].eqNullSafe(top["_latest"])
+    return df.join(top, cond, "inner").drop("_key", "_latest")
 
 
 def latest_row(df: DataFrame, key: str = "msno", order_col: str = "transaction_date",

@@ -121,8 +121,9 @@ class StagedBuild:
 
     def _last(self) -> DataFrame:
         rows = blocks.last_day_payments(self.tables.transactions, self.preset.one_row_per_member)
+        payers = blocks.payers(self.tables.transactions)
         exprs = blocks.payment_expressions(self.as_of)
-        return self._cohort().join(rows, "msno", "left").select(
+        return matrices.attach_payments(self._cohort(), rows, payers).select(
             "msno", *self._label(), *[exprs[c].alias(c) for c in LAST_STAGE_COLUMNS])
 
     def _model(self) -> DataFrame:
