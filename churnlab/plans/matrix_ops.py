@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnlab.operators import latest, quantiles
 from churnlab.plans import matrices, normalise
-from churnlab.plans.sqltext import nan_null
+from churnlab.plans.sqltext import LAST_DAY_ROWS, USAGE_AGG, nan_null
 from churnlab.sources.tables import read_table
 
 FOREST_PREDICTORS = ("bd", "gender", "months_since_reg", "days_since_last_trans",
@@ -160,3 +160,68 @@ SELECT count(*) AS rows,
          AS rows_with_both,
        (SELECT count(*) FROM k WHERE n > 1) AS members_with_ties
 FROM m"""
+
+
+# ---------------------------------------------------------------- projections and assembly
+
+def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training matrix's model inputs: every column but the key and label."""
+    m = matrices.train_matrix_linear(spark, tables_dir)
+    return m.select(*normalise.features_of(m))
+
+
+def drop_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide scoring matrix without its placeholder label."""
+    return matrices.score_matrix_wide(spark, tables_dir).drop("is_churn")
+
+
+def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-member payment aggregates under feature names: the latest date as
+    ``last_transaction_date``, dated rows as ``trans_count``, sums as
+    ``total_paid`` and ``cancellations``."""
+    from churnlab.operators import aggregates
+
+    agg = aggregates.transaction_aggregates(read_table(spark, tables_dir, "transactions"))
+    return agg.withColumnsRenamed({"transaction_date": "last_transaction_date",
+                                   "actual_amount_paid": "total_paid",
+                                   "is_cancel": "cancellations"})
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training cohort left-joined to all three feature blocks, every
+    block column kept: member profile, last-day payment rows and usage
+    aggregates (one row per member and last-day payment)."""
+    from churnlab.operators import aggregates, blocks
+    from churnlab.sources.tables import load_tables
+
+    t = load_tables(spark, tables_dir)
+    members = t.members.select(*blocks.MEMBER_COLUMNS)
+    payments = blocks.last_day_payments(t.transactions)
+    usage = aggregates.usage_aggregates(t.user_logs)
+    joined = matrices.join_blocks(t.cohort, members, payments, usage, blocks.payers(t.transactions))
+    return joined.select("msno", "is_churn", *blocks.MEMBER_COLUMNS[1:], *blocks.PAYMENT_COLUMNS,
+                         "date", "ulogs_count", "num_25", "num_50", "num_985", "num_unq",
+                         "total_secs")
+
+
+SELECT_COLUMNS_SQL = f"SELECT {', '.join(normalise.LINEAR_FEATURES)} FROM ({_M})"
+
+DROP_COLUMNS_SQL = f"""
+SELECT {', '.join(c for c in matrices.WIDE.columns if c != 'is_churn')}
+FROM ({matrices.SCORE_MATRIX_WIDE_SQL})"""
+
+RENAME_COLUMNS_SQL = """
+SELECT msno, max(transaction_date) AS last_transaction_date, count(transaction_date) AS trans_count,
+       CAST(sum(actual_amount_paid) AS BIGINT) AS total_paid,
+       CAST(sum(is_cancel) AS BIGINT) AS cancellations
+FROM transactions GROUP BY msno"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT c.msno, c.is_churn, m.bd, m.gender, m.registered_via, m.registration_init_time,
+       t.payment_method_id, t.payment_plan_days, t.plan_list_price, t.actual_amount_paid,
+       t.is_auto_renew, t.transaction_date, t.membership_expire_date, t.is_cancel,
+       u.date, u.ulogs_count, u.num_25, u.num_50, u.num_985, u.num_unq, u.total_secs
+FROM train_cohort c
+LEFT JOIN members m ON c.msno = m.msno
+LEFT JOIN ({LAST_DAY_ROWS}) t ON c.msno = t.msno
+LEFT JOIN ({USAGE_AGG}) u ON c.msno = u.msno"""

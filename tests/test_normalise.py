@@ -98,3 +98,16 @@ def test_design_matrix_has_fixed_length_vectors_without_gaps(spark, sf_small):
     lengths = {len(r["features"]) for r in rows}
     assert lengths == {15}
     assert all(v is not None for r in rows for v in r["features"])
+
+
+PROJECTIONS = [(matrix_ops.select_columns, matrix_ops.SELECT_COLUMNS_SQL),
+               (matrix_ops.drop_columns, matrix_ops.DROP_COLUMNS_SQL),
+               (matrix_ops.rename_columns, matrix_ops.RENAME_COLUMNS_SQL),
+               (matrix_ops.assemble_features, matrix_ops.ASSEMBLE_FEATURES_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", PROJECTIONS, ids=[c[0].__name__ for c in PROJECTIONS])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_projection_matches_statement(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, folder), sql, folder)
