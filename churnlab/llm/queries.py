@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlab.llm import byte_cnn, contamination, line_runs, mixing, simhash, token_counts, token_files, vectors
+from churnlab.llm import byte_cnn, contamination, line_runs, mixing, passages, personal_data, simhash, token_counts, token_files, vectors
 from churnlab.session import work_path
 
 #: Documents below this quality score are rejected.
@@ -82,3 +82,21 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items inside documents, with up to one edit for every ten characters."""
     return contamination.find_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 200 or more characters that an earlier document holds too, edits allowed."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: numbers by kind, and where it stands."""
+    found = personal_data.personal_data(_table(spark, tables_dir, "documents"))
+    kinds = list(personal_data.PATTERNS)
+    base = F.concat(*[personal_data.span_list(F.col(k), k) for k in kinds])
+    every = F.concat(*[F.transform(F.array_sort(F.concat(
+        F.transform(k, lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"))),
+        F.transform(F.filter("added", lambda s, k=k: s.kind == k), lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"))))),
+        lambda s, k=k: F.concat_ws(":", F.lit(k), s.start, s.stop)) for k in kinds])
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
+                        F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(every, ",").alias("spans"))
