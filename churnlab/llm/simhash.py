@@ -147,3 +147,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     names = named.join(first, "component").select("fingerprint", "component_id")
     return prints.join(names, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each component of ``near_duplicates``, the one with its name, with
+    all columns. Of rows that share a doc_id one stays; rows with a null id stay only where a
+    component has no other, and then one of them."""
+    found = near_duplicates(docs, shingle_words, max_bits)
+    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, docs.doc_id.eqNullSafe(kept._kept_id), "left_semi").dropDuplicates(["doc_id"])
