@@ -44,8 +44,10 @@ class Encoder:
                         and not split.get("add_prefix_space") and not made.get("normalizer")
                         and len(self.line_feed) == 4
                         and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in made["added_tokens"]))
+        self.special = [t["content"] for t in made["added_tokens"]]
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
+        self.spaced: set[str] = set()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -74,19 +76,28 @@ class Encoder:
                     self.tails[tail] = self._ids([tail])[0]
                 self.words[w] = self.words[s] + self.tails[tail]
 
+    def _has_special(self, text: str) -> bool:
+        return any(s in text for s in self.special)
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [i for i, t in enumerate(texts) if not self.by_word or _LONG_SPACE.search(t)]
-        out = dict(zip(whole, self._ids([texts[i] for i in whole]))) if whole else {}
+        if not self.by_word:
+            return self._ids(texts)
         # A word stands for itself with the space before it, or with the line feed that it begins with.
-        parts = {i: ("\n" + t.replace("\n", " \n")).split(" ") for i, t in enumerate(texts) if i not in out}
+        parts = [("\n" + t.replace("\n", " \n")).split(" ") for t in texts]
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.tails.clear()
-        self._learn([w for w in set().union(*parts.values()) if w not in self.words])
-        get = self.words.__getitem__
-        for i, words in parts.items():
-            out[i] = b"".join(map(get, words))[len(self.line_feed):]
-        return [out[i] for i in range(len(texts))]
+            for cache in (self.words, self.tails, self.spaced):
+                cache.clear()
+        words = set().union(*parts)
+        new = [w for w in words if w not in self.words]
+        self._learn(new)
+        self.spaced.update(w for w in new if len(w.split()) != 1 or w[-1:].isspace() or w[1:2].isspace() or self._has_special(w))
+        get, skip = self.words.__getitem__, len(self.line_feed)
+        out = [b"".join(map(get, p))[skip:] for p in parts]
+        if not self.spaced.isdisjoint(words):  # only such words come from longer white space or special tokens
+            whole = [i for i, t in enumerate(texts) if _LONG_SPACE.search(t) or self._has_special(t)]
+            for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
+                out[i] = ids
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -137,9 +148,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.schema(FILE_SCHEMA).orc(path)
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    # One row per written file: far fewer than documents.
+    # One row of 16 bytes for each written file: small enough to broadcast for any table.
     before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
-    return rows.join(before, "part").select(
+    return rows.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
