@@ -7,8 +7,8 @@
     python -m churnlab forest --matrix PATH --output OUT
     python -m churnlab score --tables DIR --output OUT
 
-Inside ``spark-submit`` the job uses the submitted session; run directly it
-starts a local session.
+Under ``spark-submit`` the job runs with the submitted master and settings; run
+directly, with those of Spark's own configuration.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ import argparse
 from pyspark.sql import SparkSession
 
 from churnlab import AS_OF
-from churnlab.session import local_session
 
 
 def _session() -> SparkSession:
-    active = SparkSession.getActiveSession()
-    return active or local_session()
+    """The submitted session with its own master and settings; dates are in UTC."""
+    spark = SparkSession.builder.appName("churnlab").getOrCreate()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
 
 
 def main(argv=None) -> None:

@@ -63,9 +63,29 @@ class StagedBuild:
     def committed_stages(self) -> dict[str, str]:
         """``{stage: committed folder}``, listed once (one small job) per build."""
         if self._committed is None:
-            self._committed = committed.committed_children(self.spark, self.root)
+            since = self._inputs_record()
+            self._committed = {stage: folder for stage, folder in
+                               committed.committed_children(self.spark, self.root).items()
+                               if folder.rsplit("/", 1)[-1] > since}
         return self._committed
 
+    def _inputs_record(self) -> str:
+        """Name of the attempt that recorded these inputs, preset and reference date.
+
+        Only what was written after it belongs to this build. Other inputs, or the same files
+        with new contents, give a new record, so nothing made from the old ones is reused.
+        """
+        t = self.tables
+        files = [f for df in (t.cohort, t.members, t.transactions, t.user_logs) for f in df.inputFiles()]
+        state = (self.spark.read.format("binaryFile").load(files)
+                 .agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]) if files else 0
+        now = f"{self.preset.name} {self.as_of} {state}"
+        path = f"{self.root}/_inputs"
+        last = committed.latest_committed(self.spark, path)
+        if last is None or self.spark.read.text(last).first()[0] != now:
+            last = committed.write(self.spark.createDataFrame([(now,)], "value string").coalesce(1), path, "text")
+        return last.rsplit("/", 1)[-1]
+
     def done(self, stage: str) -> bool:
         return stage in self.committed_stages()
 
@@ -96,8 +116,10 @@ class StagedBuild:
             cohort = self._cohort()
             if "is_churn" not in cohort.columns:
                 cohort = cohort.withColumn("is_churn", F.lit(None).cast("int"))
+            cap = (aggregates.TRANSACTION_CAP_FOREST if self.preset in (matrices.FOREST, matrices.WIDE)
+                   else aggregates.TRANSACTION_CAP)
             self._shared["tx"] = aggregates.transaction_summary(
-                cohort, self.tables.transactions, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
+                cohort, self.tables.transactions, self.as_of, cap).persist(StorageLevel.MEMORY_AND_DISK)
         return self._shared["tx"]
 
     def _usage_summary(self) -> DataFrame:
@@ -230,11 +252,11 @@ class StagedBuild:
 
 
 def export_matrix(build: StagedBuild, drop=("msno",), label_first: bool = True) -> str:
-    """Write the built matrix as CSV below ``<root>/matrix_csv`` once; a
-    committed export is not written again."""
+    """Write the built matrix as CSV below ``<root>/matrix_csv`` once; an export
+    made after the matrix is not written again."""
     target = f"{build.root}/matrix_csv"
     done = committed.latest_committed(build.spark, target)
-    if done:
+    if done and done.rsplit("/", 1)[-1] > build.committed_stages()["model"].rsplit("/", 1)[-1]:
         return done
     m = build.matrix()
     cols = [c for c in m.columns if c not in drop]

@@ -28,7 +28,8 @@ COMMITS = "_commits"
 
 def new_attempt(path: str) -> str:
     """A fresh attempt folder below ``path``; names sort by creation time."""
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[2:]
+    now = time.time_ns() // 1000
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime(now // 1_000_000)) + f"{now % 1_000_000:06d}"
     return f"{path.rstrip('/')}/{ATTEMPTS}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 

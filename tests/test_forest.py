@@ -36,7 +36,7 @@ def test_permutation_rows_are_reproducible(spark, sf_small):
 def test_permutation_keeps_the_multiset_of_values(spark):
     df = spark.createDataFrame([(i, i % 7, float(i)) for i in range(500)],
                                "row_id long, v int, w double")
-    out = forest.permuted(df, "v", seed=5, rows_per_bucket=100)
+    out = forest.permuted(df, "v", seed=5)
     assert sorted(r["v"] for r in out.collect()) == sorted(i % 7 for i in range(500))
     assert sorted(r["w"] for r in out.collect()) == [float(i) for i in range(500)]
 

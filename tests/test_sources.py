@@ -82,6 +82,8 @@ def test_stopped_build_resumes_and_matches_one_run(spark, tmp_dir, sf_small):
     written = second.run()
     assert "train" not in written and "model" in written
     assert build.StagedBuild(spark, tables, f"{tmp_dir}/b").run() == []
+    later = build.StagedBuild(spark, tables, f"{tmp_dir}/b", as_of="2017-04-30")
+    assert "model" in later.run() and "train" in later.committed_stages()
     assert_matches_sql(second.matrix(), matrices.TRAIN_MATRIX_LINEAR_SQL, sf_small)
 
 
