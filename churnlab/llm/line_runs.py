@@ -21,21 +21,20 @@ BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: Column) -> Column:
-    """The line without blanks at its ends, A-Z in lower case and other letters as they are."""
-    key = F.btrim(line, F.lit(BLANKS))
-    # lower() works on bytes where all characters are ASCII, and changes other letters elsewhere.
-    return F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(F.translate(key, UPPER, LOWER))
-
+def lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-def key_hash(line: Column) -> Column:
-    """128 bits of the line's key, so that no two keys meet even among 10^12; null for an empty key."""
-    key = line_key(line)
-    return F.when(key != "", F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")))
 
+def key_hashes(text: Column) -> Column:
+    """128 bits of each line's key, so that no two keys meet even among 10^12; null for an empty key.
 
-def lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+    The key is the line without blanks at its ends, A-Z in lower case and other letters as
+    they are. Each step is a pass of its own, so that its result is made once for each line.
+    """
+    trimmed = F.transform(lines(text), lambda x: F.btrim(x, F.lit(BLANKS)))
+    # lower() works on bytes where all characters are ASCII, and changes other letters elsewhere.
+    keys = F.transform(trimmed, lambda x: F.when(F.octet_length(x) == F.length(x), F.lower(x)).otherwise(F.translate(x, UPPER, LOWER)))
+    return F.transform(keys, lambda x: F.when(x != "", F.struct(F.xxhash64(x).alias("h1"), F.xxhash64(F.lit(1), x).alias("h2"))))
 
 
 @dataclass
@@ -75,7 +74,7 @@ class LineRuns:
         Keys that earlier runs already have in ``min_docs`` documents are settled: the batch
         is merge-anti-joined with them and adds a run of the others.
         """
-        held = F.array_distinct(F.transform(lines(F.col("text")), key_hash))
+        held = F.array_distinct(key_hashes(F.col("text")))
         run = (docs.select(F.explode(held).alias("k")).where("k is not null")
                .groupBy(F.col("k.h1").alias("h1"), F.col("k.h2").alias("h2")).agg(F.count("*").alias("n_docs")))
         if self.levels:
@@ -100,7 +99,7 @@ def drop_shared_lines(batches: list[DataFrame], min_docs: int = 10, fanout: int
     for batch in batches:
         runs.add(batch)
     docs = reduce(DataFrame.union, batches).withColumn("h", F.xxhash64("text"))
-    found = (docs.select("doc_id", "h", F.posexplode(F.transform(lines(F.col("text")), key_hash)).alias("i", "k"))
+    found = (docs.select("doc_id", "h", F.posexplode(key_hashes(F.col("text"))).alias("i", "k"))
              .where("k is not null").select("doc_id", "h", "i", "k.h1", "k.h2")
              .join(runs.shared(), ["h1", "h2"], "left_semi")
              .groupBy("doc_id", "h").agg(F.collect_set("i").alias("dropped")))
