@@ -5,7 +5,8 @@
     python -m churnlab normalise --matrix PATH --output OUT [--fit-output FIT] [--fit FIT]
     python -m churnlab lasso --matrix PATH --output OUT
     python -m churnlab forest --matrix PATH --output OUT
-    python -m churnlab score --tables DIR --output OUT
+    python -m churnlab fit-models --tables DIR --output MODELS
+    python -m churnlab score --tables DIR --output OUT [--models MODELS]
 
 Under ``spark-submit`` the job runs with the submitted master and settings; run
 directly, with those of Spark's own configuration.
@@ -32,10 +33,11 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     b = sub.add_parser("build-matrix", help="build a feature matrix with its stage tables")
-    b.add_argument("--preset", default="linear", choices=["linear", "forest", "wide", "compact"])
+    b.add_argument("--preset", default="linear", choices=["linear", "forest", "wide", "compact", "scoring"])
     for name in ("cohort", "members", "transactions", "user-logs", "output"):
         b.add_argument(f"--{name}", required=True)
     b.add_argument("--as-of", default=AS_OF)
+    b.add_argument("--keyed", action="store_true", help="export with the member key, as keyed_csv")
 
     n = sub.add_parser("normalise", help="normalise a saved matrix")
     n.add_argument("--matrix", required=True)
@@ -52,13 +54,18 @@ def main(argv=None) -> None:
     s = sub.add_parser("score", help="score the scoring cohort with the training fits")
     s.add_argument("--tables", required=True)
     s.add_argument("--output", required=True)
+    s.add_argument("--models", help="score from the models saved here instead of fitting")
+
+    f = sub.add_parser("fit-models", help="fit and save the normaliser, the lasso and the forest")
+    f.add_argument("--tables", required=True)
+    f.add_argument("--output", required=True)
 
     args = parser.parse_args(argv)
     spark = _session()
     if args.command == "build-matrix":
         from churnlab.plans.build import build_matrix_job
         build_matrix_job(spark, args.cohort, args.members, args.transactions, args.user_logs,
-                         args.output, args.as_of, args.preset)
+                         args.output, args.as_of, args.preset, args.keyed)
     elif args.command == "normalise":
         from churnlab.plans.normalise import normalize_matrix_job
         normalize_matrix_job(spark, args.matrix, args.output, fit_path=args.fit,
@@ -69,6 +76,12 @@ def main(argv=None) -> None:
     elif args.command == "forest":
         from churnlab.plans.forest_jobs import forest_job
         forest_job(spark, args.matrix, args.output)
+    elif args.command == "fit-models":
+        from churnlab.plans.saved_models import save_models
+        save_models(spark, args.tables, args.output.rstrip("/"))
+    elif args.command == "score" and args.models:
+        from churnlab.plans.saved_models import score_members_job
+        score_members_job(spark, args.tables, args.models, args.output)
     elif args.command == "score":
         from churnlab.plans.lasso_jobs import score_submission_job
         score_submission_job(spark, args.tables, args.output)

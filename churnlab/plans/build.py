@@ -251,10 +251,11 @@ class StagedBuild:
         return out
 
 
-def export_matrix(build: StagedBuild, drop=("msno",), label_first: bool = True) -> str:
-    """Write the built matrix as CSV below ``<root>/matrix_csv`` once; an export
+def export_matrix(build: StagedBuild, drop=("msno",), label_first: bool = True,
+                  name: str = "matrix_csv") -> str:
+    """Write the built matrix as CSV below ``<root>/<name>`` once; an export
     made after the matrix is not written again."""
-    target = f"{build.root}/matrix_csv"
+    target = f"{build.root}/{name}"
     done = committed.latest_committed(build.spark, target)
     if done and done.rsplit("/", 1)[-1] > build.committed_stages()["model"].rsplit("/", 1)[-1]:
         return done
@@ -268,16 +269,21 @@ def export_matrix(build: StagedBuild, drop=("msno",), label_first: bool = True)
 
 def build_matrix_job(spark: SparkSession, cohort_path: str, members_path: str,
                      transactions_path: str, user_logs_path: str, output_path: str,
-                     as_of: str = AS_OF, preset: str = "linear") -> DataFrame:
+                     as_of: str = AS_OF, preset: str = "linear",
+                     keyed: bool = False) -> DataFrame:
     """Entry point: read the four raw tables with declared types, write each
     stage table and the matrix CSV below ``output_path``, return the matrix.
 
     The linear export has no key (label first); the others keep ``msno``
-    first, as their consumers need it.
+    first, as their consumers need it. With ``keyed`` the linear matrix is exported as
+    ``keyed_csv`` with its key, so that a lasso fit can keep a member's rows in one fold.
     """
     p = matrices.PRESETS[preset]
     tables = load_paths(spark, cohort_path, members_path, transactions_path, user_logs_path)
     build = StagedBuild(spark, tables, output_path, p, as_of)
     build.run()
-    export_matrix(build, drop=("msno",) if preset == "linear" else ())
+    if keyed:
+        export_matrix(build, drop=(), name="keyed_csv")
+    else:
+        export_matrix(build, drop=("msno",) if preset == "linear" else ())
     return build.matrix()

@@ -1,4 +1,4 @@
-"""Feature matrices: one builder, four presets.
+"""Feature matrices: one builder, five presets.
 
 A matrix is the cohort left-joined to the member profile, to the member's
 last-day payment rows and to its usage aggregates, then projected to the
@@ -42,7 +42,11 @@ FOREST = MatrixPreset("forest", "train_cohort", _names(schemas.FOREST_MATRIX), F
 WIDE = MatrixPreset("wide", "score_cohort", _names(schemas.WIDE_MATRIX), True)
 COMPACT = MatrixPreset("compact", "score_cohort", _names(schemas.COMPACT_MATRIX), True)
 
-PRESETS = {p.name: p for p in (LINEAR, FOREST, WIDE, COMPACT)}
+# What the models fitted on the training matrices need, one row per scoring member.
+SCORING = MatrixPreset("scoring", "score_cohort",
+                       tuple(c for c in LINEAR.columns if c != "is_churn") + ("gender", "num_985"), True)
+
+PRESETS = {p.name: p for p in (LINEAR, FOREST, WIDE, COMPACT, SCORING)}
 
 
 def matrix_expressions(as_of: str = AS_OF, usage_cap: int = aggregates.USAGE_CAP):

@@ -13,7 +13,8 @@ from churnlab.operators import normalize, profile
 from churnlab.operators.normalize import NormaliserFit
 from churnlab.plans import matrices
 from churnlab.plans.sqltext import nan_null
-from churnlab.sources import csvio
+from churnlab.session import work_path
+from churnlab.sources import committed, csvio
 from churnlab.sources.tables import load_tables, read_table
 
 LINEAR_FEATURES = [c for c in matrices.LINEAR.columns if c not in ("msno", "is_churn")]
@@ -104,9 +105,11 @@ def scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_with_training_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scoring members normalised with the training matrix's fit."""
+    """Scoring members normalised with the training matrix's fit, saved and loaded again."""
     _, f = _linear_fit(spark, tables_dir)
-    return normalize.transform(scoring_features(spark, tables_dir), f)
+    path = work_path(spark, "training-fit")
+    f.save(spark, path)
+    return normalize.transform(scoring_features(spark, tables_dir), NormaliserFit.load(spark, path))
 
 
 # ---------------------------------------------------------------- entry points
@@ -124,9 +127,9 @@ def normalize_matrix_job(spark: SparkSession, matrix_path: str, output_path: str
     if drop_label and label in m.columns:
         m = m.drop(label)
     feats = features_of(m, exclude=tuple(c for c in (key, label) if c))
-    fitted = NormaliserFit.load(spark, fit_path) if fit_path else normalize.fit(m, feats)
+    fitted = NormaliserFit.load(spark, committed.resolve(spark, fit_path)) if fit_path else normalize.fit(m, feats)
     if fit_output:
-        fitted.save(spark, fit_output)
+        committed.save(spark, fit_output, lambda to: fitted.save(spark, to))
     out = normalize.transform(m, fitted)
     if label in out.columns:
         out = out.select(label, *[c for c in out.columns if c != label])

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,15 @@ def _record(spark: SparkSession, path: str, attempt: str) -> None:
      .write.mode("errorifexists").text(f"{path.rstrip('/')}/{COMMITS}/{name}"))
 
 
+def save(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new attempt folder of ``path`` (a saved model, for example) and
+    commit it; returns the folder."""
+    attempt = new_attempt(path)
+    write(attempt)
+    _record(spark, path, attempt)
+    return attempt
+
+
 def latest_committed(spark: SparkSession, path: str) -> str | None:
     attempts = committed_attempts(spark, path)
     return attempts[-1] if attempts else None
