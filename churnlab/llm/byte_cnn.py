@@ -121,14 +121,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", fold
                 sample_rows: int = 2_000, most_bytes: int = 100_000, epochs: int = 6, seed: int = 0) -> ByteCNN:
     """Train on labelled documents outside the held-out fold (see ``held_out``).
 
-    At most ``sample_rows`` rows, picked by a hash of their id, of texts up to
-    ``most_bytes`` UTF-8 bytes come to the driver; null labels are left out. Without any
+    At most ``sample_rows`` labels are picked by a hash of their id, null ones left out; those
+    of their texts that have up to ``most_bytes`` UTF-8 bytes come to the driver. Without any
     row the network is as it began, and its scores say nothing.
     """
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("y")).where("y in (0, 1)")
-    rows = (id_and_text(docs).join(known, "doc_id").where(~held_out(F.col("doc_id"), folds))
+    order = (F.xxhash64("doc_id"), "doc_id", "y")
+    picked = known.where(~held_out(F.col("doc_id"), folds)).orderBy(*order).limit(sample_rows)
+    rows = (id_and_text(docs).join(F.broadcast(picked), "doc_id")  # sample_rows small rows, so no text is shuffled
             .where(F.octet_length("text") <= most_bytes)
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(sample_rows).select("text", "y").toArrow())
+            .orderBy(*order).limit(sample_rows).select("text", "y").toArrow())
     rng = np.random.default_rng(seed)
     net = ByteCNN.new(rng)
     if rows.num_rows:
