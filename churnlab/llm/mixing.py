@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ class DomainModel:
         found = self.stages.transform(rows.select(F.struct("*").alias("row"), words(text).alias("all_words"))
                                       .withColumn("words", F.array_distinct("all_words")))
         return found.select("row", F.size("all_words").cast("long").alias("n_tokens"),
-                            vector_to_array("probability").alias("posterior"))
+                            (vector_to_array("probability") if self.domains else F.array().cast("array<double>")).alias("posterior"))
 
 
 def words(text: Column) -> Column:
@@ -42,17 +42,21 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, sample_rows: int = 6_000,
 
     ``labelled`` has doc_id and domain (text); rows with a null in either are left out. At most
     ``sample_rows`` of them, picked by a hash of the id, are used, and the ``vocabulary``
-    words that most of those hold. There must be one row at least.
+    words that most of those hold, three documents at least. Without a labelled document
+    the model knows no domain.
     """
     known = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("domain").cast("string").alias("domain"))
-    rows = id_and_text(docs).join(known.dropna(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows)
+    picked = known.dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample_rows)
+    rows = id_and_text(docs).join(F.broadcast(picked), "doc_id")  # sample_rows small rows, so no text is shuffled
     rows = materialize(rows.select("domain", F.array_distinct(words(F.col("text"))).alias("words")).repartition(8), "labelled-words")
     domains = sorted(r["domain"] for r in rows.select("domain").distinct().collect())
     if not domains:
-        raise ValueError("no labelled document to learn domains from")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary, minDF=min(3, rows.count()), binary=True)
+        return DomainModel(PipelineModel([]), [])
+    common = (rows.select(F.explode("words").alias("word")).groupBy("word").count().where("count >= 3")
+              .orderBy(F.desc("count"), "word").limit(vocabulary).collect())
+    # Where no word is common, the empty one, which no text has, leaves the domains' frequencies.
+    seen = CountVectorizerModel.from_vocabulary([r["word"] for r in common] or [""], "words", "features", binary=True)
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")).cast("double") - 1
-    seen = counter.fit(rows)
     model = LogisticRegression(labelCol="label", family="multinomial", regParam=0.002, elasticNetParam=1.0, maxIter=60,
                                standardization=False).fit(seen.transform(rows.withColumn("label", number)))
     return DomainModel(PipelineModel([seen, model]), domains)
@@ -73,9 +77,12 @@ def fit_rates(known: DataFrame, domains: list[str], shares: dict[str, float], tu
     largest share keeps its present total, so the mixture grows or shrinks by the others.
     Errors are weighted by the inverse of the domains' overlap, which lets one step suffice
     where no rate meets zero. Every turn is one aggregation that returns one number for each
-    domain; a rate follows from the posterior and the steps, so none is stored.
+    domain; a rate follows from the posterior and the steps, so none is stored. Where
+    ``shares`` asks for none of the domains, all rates stay 1.
     """
     n = len(domains)
+    if not any(shares.get(d, 0.0) > 0 for d in domains):
+        return []
     part = lambda k: F.get("posterior", k)
     total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
     wanted = np.array([shares.get(d, 0.0) for d in domains])
@@ -106,7 +113,8 @@ def mixture_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]
     Every document belongs to every domain with the probability that a classifier of the
     ``labelled`` rows (doc_id, domain) gives it; see ``fit_rates`` for the rates. Null and
     empty texts have no tokens and the rate of their posterior. Repeated rows stay, other
-    columns are ignored; an empty ``docs`` has no labelled row and raises ValueError.
+    columns are ignored. Where no document is labelled, as in an empty ``docs``, there is no
+    p_<domain> and every rate is 1.
     """
     model = fit_domains(docs, labelled)
     rows = id_and_text(docs)
