@@ -13,7 +13,7 @@ from churnlab.operators import normalize, profile
 from churnlab.operators.normalize import NormaliserFit
 from churnlab.plans import matrices
 from churnlab.plans.sqltext import nan_null
-from churnlab.session import work_path
+from churnlab.session import materialize, work_path
 from churnlab.sources import committed, csvio
 from churnlab.sources.tables import load_tables, read_table
 
@@ -65,7 +65,7 @@ def sigma_clip(spark: SparkSession, tables_dir: str, nstds: float = 2.0) -> Data
 # ---------------------------------------------------------------- normalisation
 
 def _linear_fit(spark, tables_dir):
-    m = matrices.train_matrix_linear(spark, tables_dir)
+    m = materialize(matrices.train_matrix_linear(spark, tables_dir), "train-matrix")
     return m, normalize.fit(m, LINEAR_FEATURES)
 
 
@@ -95,7 +95,7 @@ def normalize_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide scoring matrix normalised by its own statistics, key kept."""
-    m = matrices.score_matrix_wide(spark, tables_dir).drop("is_churn")
+    m = materialize(matrices.score_matrix_wide(spark, tables_dir).drop("is_churn"), "score-matrix")
     return normalize.transform(m, normalize.fit(m, features_of(m)))
 
 

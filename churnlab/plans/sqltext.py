@@ -11,11 +11,15 @@ from __future__ import annotations
 AS_OF_DATE = "DATE '2017-03-31'"
 
 
+def date_or_null(v: str) -> str:
+    """The date spelled by yyyymmdd integer ``v``, NULL otherwise."""
+    return (f"CASE WHEN {v} BETWEEN 10101 AND 99991231 THEN "
+            f"CAST(try_strptime(lpad(CAST({v} AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) END")
+
+
 def decoded(v: str) -> str:
     """The date spelled by yyyymmdd integer ``v``, the reference date otherwise."""
-    return (f"COALESCE(CASE WHEN {v} BETWEEN 10101 AND 99991231 THEN "
-            f"CAST(try_strptime(lpad(CAST({v} AS VARCHAR), 8, '0'), '%Y%m%d') AS DATE) END, "
-            f"{AS_OF_DATE})")
+    return f"COALESCE({date_or_null(v)}, {AS_OF_DATE})"
 
 
 def is_invalid(v: str) -> str:
