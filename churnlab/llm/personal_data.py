@@ -173,3 +173,10 @@ def personal_data(docs: DataFrame, rounds: int = 3, least_seeds: int = 5, confid
 def span_list(spans: Column, kind: str | None = None) -> Column:
     """kind:start:end of each span."""
     return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind) if kind else s.kind, s.start, s.stop))
+
+
+def all_spans(kind: str) -> Column:
+    """kind:start:end of the fixed and the added spans of one kind in a row of ``personal_data``, by start."""
+    place = lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"))
+    added = F.filter("added", lambda s: s.kind == kind)
+    return span_list(F.array_sort(F.concat(F.transform(F.col(kind), place), F.transform(added, place))), kind)

@@ -99,9 +99,6 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.personal_data(table(spark, tables_dir, "documents"))
     kinds = list(personal_data.PATTERNS)
     base = F.concat(*[personal_data.span_list(F.col(k), k) for k in kinds])
-    every = F.concat(*[F.transform(F.array_sort(F.concat(
-        F.transform(k, lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"))),
-        F.transform(F.filter("added", lambda s, k=k: s.kind == k), lambda s: F.struct(s.start.alias("start"), s.stop.alias("stop"))))),
-        lambda s, k=k: F.concat_ws(":", F.lit(k), s.start, s.stop)) for k in kinds])
+    every = F.concat(*[personal_data.all_spans(k) for k in kinds])
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds],
                         F.sha2(F.array_join(base, ",").cast("binary"), 256).alias("base_sha256"), F.array_join(every, ",").alias("spans"))
