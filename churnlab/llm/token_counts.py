@@ -11,8 +11,9 @@ from churnlab.llm.common import id_and_text, small_batches
 SPACE = "▁"
 #: How far an unknown character scores below the least likely piece.
 UNKNOWN_PENALTY = 10.0
-#: Entries of a worker's word cache before it starts anew.
-CACHED_WORDS = 800_000
+#: Memory of a worker's word cache before it starts anew, and what an entry takes besides its characters.
+CACHED_BYTES = 96 << 20
+_ENTRY_BYTES = 190
 
 
 def piece_scores(model_path: str) -> list[tuple[str, float]]:
@@ -44,6 +45,7 @@ class UnigramCounter:
         self.unknown = min((s for _, s in pieces), default=0.0) - UNKNOWN_PENALTY
         self.by_byte = {f"<0x{b:02X}>" for b in range(256)} <= {p for p, _ in pieces}
         self.words: dict[str, int] = {}
+        self.size = 0
 
     def count_word(self, word: str) -> int:
         """Best score and piece count up to each position; matches come by their end, longest first."""
@@ -70,11 +72,12 @@ class UnigramCounter:
         if not text:
             return 0
         words = text.replace(" ", SPACE).removeprefix(SPACE).split(SPACE)
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        if self.size > CACHED_BYTES:
+            self.words, self.size = {}, 0
         for word in set(words):
             if word not in self.words:
                 self.words[word] = self.count_word(SPACE + word)
+                self.size += _ENTRY_BYTES + 4 * len(word)
         return sum(map(self.words.__getitem__, words))
 
 

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from churnlab.llm.common import id_and_text, small_batches
 
 FILE_SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
-#: Entries of a worker's word cache before it starts anew (about 200 bytes each).
-CACHED_WORDS = 800_000
+#: Memory of a worker's word cache, beyond which only the words of the last batch stay.
+CACHED_BYTES = 96 << 20
+#: What an entry takes besides its characters and ids: two objects and their place in the cache.
+_ENTRY_BYTES = 190
 #: Punctuation encoded apart from the word before it; white space whose split into words
 #: depends on more than its neighbours.
 _PUNCTUATION = ".,;:!?#$%&*)|"
 _LONG_SPACE = re.compile(r"\A\s|\s\s(?:\s|\Z)")
+#: Of words joined by spaces, those with white space other than one line feed at their start.
+_SPACED_WORD = re.compile(r"(?:\A|(?<= ))\n?+[^\s]*+(?! |\Z)[^ ]+")
 
 
 class Encoder:
@@ -48,6 +52,8 @@ class Encoder:
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
         self.spaced: set[str] = set()
+        self.recent: set[str] = set()
+        self.size = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -55,7 +61,7 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> None:
         """Words without other white space are encoded as the lines of one text."""
-        lines = [w for w in words if len(w.split()) == 1 and w[-1:].strip() and (w[0] == "\n" or w[0].strip())]
+        lines = [w for w in words if w not in self.spaced and w != "\n"]
         ids = self._ids(["\n".join([w[1:] if w[0] == "\n" else " " + w for w in lines])])[0]
         ends = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.line_feed, "<u4")[0]) * 4
         if len(ends) != max(0, len(lines) - 1):
@@ -66,6 +72,10 @@ class Encoder:
         self.words.update(zip(rest, self._ids([w if w[:1] == "\n" else " " + w for w in rest])))
 
     def _learn(self, words: list[str]) -> None:
+        joined = " ".join(words)
+        self.spaced.update(_SPACED_WORD.findall(joined), {"", "\n"}.intersection(words))
+        if self._has_special(joined):
+            self.spaced.update(w for w in words if self._has_special(w))
         stems = [w.rstrip(_PUNCTUATION) for w in words]
         stems = [s if s[-1:].isalnum() else w for w, s in zip(words, stems)]
         self._encode_words([s for s in set(stems) if s not in self.words])
@@ -79,18 +89,31 @@ class Encoder:
     def _has_special(self, text: str) -> bool:
         return any(s in text for s in self.special)
 
+    def _forget(self) -> None:
+        """Keep the words of the last batch, or none where they alone take half of the memory."""
+        recent = {w: self.words[w] for w in self.recent if w in self.words}
+        self.size = self._bytes(recent)
+        if self.size > CACHED_BYTES // 2:
+            recent, self.size = {}, 0
+        self.words, self.tails, self.spaced = recent, {}, self.spaced.intersection(recent)
+
+    @staticmethod
+    def _bytes(words: dict[str, bytes]) -> int:
+        """Memory of some words and their ids, at up to four bytes a character."""
+        return len(words) * _ENTRY_BYTES + 4 * sum(map(len, words)) + sum(map(len, words.values()))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
+        if self.size > CACHED_BYTES:
+            self._forget()
         # A word stands for itself with the space before it, or with the line feed that it begins with.
         parts = [("\n" + t.replace("\n", " \n")).split(" ") for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            for cache in (self.words, self.tails, self.spaced):
-                cache.clear()
         words = set().union(*parts)
-        new = [w for w in words if w not in self.words]
+        new, before = [w for w in words if w not in self.words], len(self.words)
         self._learn(new)
-        self.spaced.update(w for w in new if len(w.split()) != 1 or w[-1:].isspace() or w[1:2].isspace() or self._has_special(w))
+        self.size += self._bytes({w: self.words[w] for w in new}) + (len(self.words) - before - len(new)) * _ENTRY_BYTES
+        self.recent = words
         get, skip = self.words.__getitem__, len(self.line_feed)
         out = [b"".join(map(get, p))[skip:] for p in parts]
         if not self.spaced.isdisjoint(words):  # only such words come from longer white space or special tokens
