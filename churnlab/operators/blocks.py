@@ -68,22 +68,16 @@ def usage_expressions(cap: int = 25) -> dict[str, Column]:
     }
 
 
-def payers(transactions: DataFrame) -> DataFrame:
-    """Members with at least one payment row. Written as the keys of the
-    latest-date aggregate, so a plan that also takes last-day rows shares
-    that aggregate's shuffle instead of scanning payments again."""
-    return latest.latest_maximum(transactions.select("msno", "transaction_date"),
-                                 "msno", "transaction_date").select("msno")
-
-
-def last_day_payments(transactions: DataFrame, one_per_member: bool = False) -> DataFrame:
-    """The payment rows on each member's last payment day.
+def join_last_day_payments(base: DataFrame, transactions: DataFrame,
+                           one_per_member: bool = False) -> DataFrame:
+    """``base`` (one row per member) left-joined to the payment rows on each member's last
+    payment day.
 
     All of them (ties and repeats kept), or with ``one_per_member`` the one
     smallest in (payment_plan_days, actual_amount_paid), NULL last.
     """
     tx = transactions.select("msno", *PAYMENT_COLUMNS)
     if one_per_member:
-        return latest.latest_row(tx, "msno", "transaction_date",
-                                 tie_break=("payment_plan_days", "actual_amount_paid"))
-    return latest.latest_rows(tx, "msno", "transaction_date")
+        return base.join(latest.latest_row(tx, "msno", "transaction_date",
+                                           tie_break=("payment_plan_days", "actual_amount_paid")), "msno", "left")
+    return latest.join_rows(base, tx, "msno", "transaction_date")

@@ -142,10 +142,9 @@ class StagedBuild:
         return self._usage_summary().select("msno", *cols)
 
     def _last(self) -> DataFrame:
-        rows = blocks.last_day_payments(self.tables.transactions, self.preset.one_row_per_member)
-        payers = blocks.payers(self.tables.transactions)
         exprs = blocks.payment_expressions(self.as_of)
-        return matrices.attach_payments(self._cohort(), rows, payers).select(
+        rows = blocks.join_last_day_payments(self._cohort(), self.tables.transactions, self.preset.one_row_per_member)
+        return rows.select(
             "msno", *self._label(), *[exprs[c].alias(c) for c in LAST_STAGE_COLUMNS])
 
     def _model(self) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from churnlab import AS_OF
 from churnlab.functions import dates, encoding
 from churnlab.operators import aggregates, blocks, latest
-from churnlab.plans import matrices
 from churnlab.plans.sqltext import (
     LAST_DAY_ROWS, USAGE_AGG, clean_age, days_after_as_of, days_before_as_of, decoded,
     is_invalid, months_before_as_of)
@@ -203,7 +202,7 @@ def cohort_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     for a member without payments."""
     cohort = read_table(spark, tables_dir, "train_cohort")
     tx = read_table(spark, tables_dir, "transactions")
-    return matrices.attach_payments(cohort, tx, tx.select("msno").distinct()).select(
+    return latest.join_rows(cohort, tx).select(
         "msno", "is_churn", *blocks.PAYMENT_COLUMNS)
 
 
@@ -392,13 +391,12 @@ def last_transaction_features(spark: SparkSession, tables_dir: str,
     """Per training member and last-day payment row: details, flags, expiry."""
     cohort = read_table(spark, tables_dir, "train_cohort")
     tx = read_table(spark, tables_dir, "transactions")
-    rows = blocks.last_day_payments(tx)
     exprs = blocks.payment_expressions(as_of)
     names = ("transaction_date", "days_since_last_trans", "payment_method_id",
              "payment_plan_days", "plan_list_price", "actual_amount_paid", "is_auto_renew",
              "membership_expire_date", "is_cancel", "pmethod_41", "pmethod_oth",
              "plan_days_30", "plan_days_oth", "texpdate", "days2texp")
-    return matrices.attach_payments(cohort, rows, blocks.payers(tx)).select(
+    return blocks.join_last_day_payments(cohort, tx).select(
         "msno", "is_churn", *[exprs[n].alias(n) for n in names])
 
 

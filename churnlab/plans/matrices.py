@@ -5,11 +5,10 @@ last-day payment rows and to its usage aggregates, then projected to the
 preset's columns. Training presets keep every last-day payment row (ties
 multiply a member's rows); scoring presets keep one row per member.
 
-Plan shape: usage is reduced by a partial aggregate before its shuffle; the
-last-day payment rows come from a partial maximum per member joined back on
-(member, date); payments are attached by an inner join plus an anti join, so
-every join whose input can hold a hot member is one adaptive execution can
-split. Nothing is force-broadcast.
+Plan shape: usage is reduced by a partial aggregate before its shuffle. Payments
+come last: they are counted per member first, and members with very many
+last-day rows are split over several tasks of the join. The member-level side
+has one row per member, and ``transactions`` is read twice.
 """
 
 from __future__ import annotations
@@ -59,35 +58,19 @@ def matrix_expressions(as_of: str = AS_OF, usage_cap: int = aggregates.USAGE_CAP
     return exprs
 
 
-def attach_payments(base: DataFrame, payments: DataFrame, payers: DataFrame) -> DataFrame:
-    """``base`` left-joined to ``payments`` (several rows per key allowed),
-    written as an inner join plus the keys without payments.
-
-    In a left join only the preserved side can be split when one key is hot;
-    here the payment side is the one that can be hot (a member with many
-    rows on its last day), so the inner join leaves it splittable and the
-    anti join against ``payers`` (one row per paying key) adds the rest.
-    """
-    paid = base.join(payments, "msno", "inner")
-    unpaid = base.join(payers, "msno", "left_anti")
-    return paid.unionByName(unpaid, allowMissingColumns=True)
-
-
-def join_blocks(cohort: DataFrame, members: DataFrame, payments: DataFrame,
-                usage: DataFrame, payers: DataFrame) -> DataFrame:
-    """Cohort left-joined to the three member-keyed blocks."""
-    base = cohort.join(members, "msno", "left").join(usage, "msno", "left")
-    return attach_payments(base, payments, payers)
+def join_blocks(tables: ChurnTables, one_row_per_member: bool = False) -> DataFrame:
+    """Cohort left-joined to the member profile, the usage aggregates and, last, the
+    last-day payment rows (all of them, or one per member)."""
+    members = tables.members.select(*blocks.MEMBER_COLUMNS)
+    usage = aggregates.usage_aggregates(tables.user_logs)
+    base = tables.cohort.join(members, "msno", "left").join(usage, "msno", "left")
+    return blocks.join_last_day_payments(base, tables.transactions, one_row_per_member)
 
 
 def build_matrix(tables: ChurnTables, preset: MatrixPreset = LINEAR,
                  as_of: str = AS_OF) -> DataFrame:
     """The preset's feature matrix over ``tables`` (cohort as given)."""
-    members = tables.members.select(*blocks.MEMBER_COLUMNS)
-    payments = blocks.last_day_payments(tables.transactions, preset.one_row_per_member)
-    payers = blocks.payers(tables.transactions)
-    usage = aggregates.usage_aggregates(tables.user_logs)
-    base = join_blocks(tables.cohort, members, payments, usage, payers)
+    base = join_blocks(tables, preset.one_row_per_member)
     exprs = matrix_expressions(as_of, preset.usage_cap)
     return base.select(*[exprs[c].alias(c) for c in preset.columns])
 

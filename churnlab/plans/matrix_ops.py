@@ -191,15 +191,10 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training cohort left-joined to all three feature blocks, every
     block column kept: member profile, last-day payment rows and usage
     aggregates (one row per member and last-day payment)."""
-    from churnlab.operators import aggregates, blocks
+    from churnlab.operators import blocks
     from churnlab.sources.tables import load_tables
 
-    t = load_tables(spark, tables_dir)
-    members = t.members.select(*blocks.MEMBER_COLUMNS)
-    payments = blocks.last_day_payments(t.transactions)
-    usage = aggregates.usage_aggregates(t.user_logs)
-    joined = matrices.join_blocks(t.cohort, members, payments, usage, blocks.payers(t.transactions))
-    return joined.select("msno", "is_churn", *blocks.MEMBER_COLUMNS[1:], *blocks.PAYMENT_COLUMNS,
+    return matrices.join_blocks(load_tables(spark, tables_dir)).select("msno", "is_churn", *blocks.MEMBER_COLUMNS[1:], *blocks.PAYMENT_COLUMNS,
                          "date", "ulogs_count", "num_25", "num_50", "num_985", "num_unq",
                          "total_secs")
 

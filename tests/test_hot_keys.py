@@ -5,9 +5,12 @@ statements, with adaptive skew splitting forced on."""
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnlab.operators import latest
 from churnlab.plans import features, matrices
 from churnlab.sources import schemas
 from compare import assert_matches_sql
@@ -76,6 +79,31 @@ def test_hot_member_results_are_whole(spark, hot_tables, skew_split, job, sql):
     assert_matches_sql(job(spark, hot_tables), sql, hot_tables)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_heavy_members_are_split(spark, hot_tables, monkeypatch, job, sql):
+    monkeypatch.setattr(latest, "HEAVY_ROWS", 20)
+    assert_matches_sql(job(spark, hot_tables), sql, hot_tables)
+
+
+def set_conf(spark, request, name, value):
+    old = spark.conf.get(name)
+    request.addfinalizer(lambda: spark.conf.set(name, old))
+    spark.conf.set(name, value)
+
+
+def test_no_task_gets_all_rows_of_a_heavy_member(spark, hot_tables, monkeypatch, request):
+    monkeypatch.setattr(latest, "HEAVY_ROWS", 20)
+    # Small partitions stay apart, so that it shows how rows are dealt.
+    for name, value in (("spark.sql.autoBroadcastJoinThreshold", "-1"), ("spark.sql.adaptive.coalescePartitions.enabled", "false")):
+        set_conf(spark, request, name, value)
+    matrix = matrices.train_matrix_linear(spark, hot_tables)
+    # Rows were counted in a job before; here they are read for the second time.
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet [^\n]*/transactions", plan)) == 1
+    tasks = matrix.where("msno = 'HOT'").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 200 and max(r["count"] for r in tasks) < 100
+
+
 def test_hot_member_keeps_every_last_day_row(spark, hot_tables):
     rows = matrices.train_matrix_linear(spark, hot_tables).where("msno = 'HOT'").count()
     assert rows == 200
