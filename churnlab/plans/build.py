@@ -29,7 +29,7 @@ from churnlab import AS_OF
 from churnlab.operators import aggregates, blocks
 from churnlab.plans import matrices
 from churnlab.sources import committed, csvio
-from churnlab.sources.tables import ChurnTables, load_paths
+from churnlab.sources.tables import ChurnTables, files_state, load_paths
 
 MEMBER_STAGE_COLUMNS = ("bd", "gen_male", "gen_female", "gen_unk", "reg_via_3", "reg_via_4",
                         "reg_via_7", "reg_via_9", "reg_via_13", "reg_via_unk", "regdate",
@@ -75,11 +75,7 @@ class StagedBuild:
         Only what was written after it belongs to this build. Other inputs, or the same files
         with new contents, give a new record, so nothing made from the old ones is reused.
         """
-        t = self.tables
-        files = [f for df in (t.cohort, t.members, t.transactions, t.user_logs) for f in df.inputFiles()]
-        state = (self.spark.read.format("binaryFile").load(files)
-                 .agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]) if files else 0
-        now = f"{self.preset.name} {self.as_of} {state}"
+        now = f"{self.preset.name} {self.as_of} {files_state(self.tables)}"
         path = f"{self.root}/_inputs"
         last = committed.latest_committed(self.spark, path)
         if last is None or self.spark.read.text(last).first()[0] != now:

@@ -60,3 +60,13 @@ def load_paths(spark: SparkSession, cohort_path: str, members_path: str,
         transactions=typed(spark.read.parquet(transactions_path), schemas.TRANSACTIONS),
         user_logs=typed(spark.read.parquet(user_logs_path), schemas.USER_LOGS),
     )
+
+
+def files_state(tables: ChurnTables) -> int:
+    """A number that changes with the files behind ``tables``: their paths, sizes and times."""
+    frames = (tables.cohort, tables.members, tables.transactions, tables.user_logs)
+    files = [f for df in frames for f in df.inputFiles()]
+    if not files:
+        return 0
+    state = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
+    return int(tables.cohort.sparkSession.read.format("binaryFile").load(files).agg(state).first()[0])

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,23 +37,63 @@ def test_permutation_rows_are_reproducible(spark, sf_small):
     assert len(a) == 10 and a == b
 
 
-def test_permutation_keeps_the_multiset_of_values(spark):
-    df = spark.createDataFrame([(i, i % 7, float(i)) for i in range(500)],
-                               "row_id long, v int, w double")
-    out = forest.permuted(df, "v", seed=5)
-    assert sorted(r["v"] for r in out.collect()) == sorted(i % 7 for i in range(500))
-    assert sorted(r["w"] for r in out.collect()) == [float(i) for i in range(500)]
+@pytest.mark.parametrize("n", [1, 2, 3, 6, 97, 500])
+def test_permutation_uses_each_value_once(spark, n):
+    df = spark.range(n).select(F.col("id").alias("_k"), F.array(F.col("id") * 1.0, F.col("id") * 2.0).alias("_x"))
+    out = forest.with_permuted(df, n, 2, seed=5).collect()
+    assert sorted(r["_other"][0] for r in out) == sorted(r["_other"][1] / 2 for r in out) == [float(i) for i in range(n)]
+    assert n < 5 or sum(r["_other"][0] == r["_k"] for r in out) < n / 2
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up members whose churn follows listening time alone, with repeated rows."""
+    rows = [(f"m{i % 900}", int((i * 37) % 100 < 30), i * 7 % 50, ("male", "female", "unknown")[i % 3], i * 11 % 60, i * 13 % 30,
+             30, i * 17 % 200, i * 19 % 25, i * 23 % 40, i * 29 % 90, float((i * 37) % 100)) for i in range(1200)]
+    return spark.createDataFrame(rows + rows[:50], ", ".join(
+        ["msno string", "is_churn int", *[f"{c} {'string' if c == 'gender' else 'double' if c == 'total_secs' else 'int'}" for c in forest.PREDICTORS]]))
+
+
+def test_planted_predictor_ranks_first(planted):
+    rise = dict(forest.permutation_importance(planted, num_trees=12))
+    assert max(rise, key=rise.get) == "total_secs" and rise["payment_plan_days"] == 0
+    fitted, rows = forest.fit_bagged(planted, num_trees=12)
+    scores = forest.score_bagged(fitted, rows)
+    share = dict(forest.summed_impurity_importance(fitted, scores))
+    assert max(share, key=share.get) == "total_secs" and share["total_secs"] > 0.5
+    n, seen, error, explained = forest.oob_error(scores)
+    assert n == 1250 and seen > 1200 and explained > 0.5
+
+
+def test_out_of_bag_scores_match_single_trees(planted):
+    fitted, rows = forest.fit_bagged(planted, num_trees=4)
+    scores = forest.score_bagged(fitted, rows)
+    sums = {}
+    for t, tree in enumerate(fitted.trees):
+        for r in tree.transform(rows).withColumn("w", forest.bootstrap_weight("row_id", t, fitted.seed)).collect():
+            if r["w"] == 0:
+                sums.setdefault(r["row_id"], [r["_label"]]).append(r["prediction"])
+    errors = [(sum(v[1:]) / len(v[1:]) - v[0]) ** 2 for v in sums.values()]
+    assert scores.oob_rows == len(errors) and scores.oob_mse == pytest.approx(sum(errors) / len(errors))
+
+
+def test_bounded_fits_still_score_every_row(planted):
+    fitted, rows = forest.fit_bagged(planted, num_trees=3, max_rows=300)
+    assert 200 < rows.where("_fit").count() < 400
+    assert forest.score_bagged(fitted, rows).rows == 1250
+    model = forest.fit_forest(planted, num_trees=3, max_rows=300)
+    assert forest.predict(model, planted).count() == 1250
 
 
 def test_bootstrap_weights_are_poisson_like(spark):
     df = spark.range(20000).withColumnRenamed("id", "row_id")
     w = df.select(forest.bootstrap_weight("row_id", 3, 11).alias("w"),
-                  forest.out_of_bag("row_id", 3, 11).alias("oob"))
-    s = w.agg(F.avg("w").alias("mean"), F.avg(F.col("oob").cast("double")).alias("zero"),
-              F.count_if((F.col("w") == 0) != F.col("oob")).alias("bad")).first()
+                  (forest.bootstrap_weight("row_id", 3, 12) == 0).alias("other"))
+    s = w.agg(F.avg("w").alias("mean"), F.avg((F.col("w") == 0).cast("double")).alias("zero"),
+              F.count_if((F.col("w") == 0) & F.col("other")).alias("both")).first()
     assert s["mean"] == pytest.approx(1.0, abs=0.03)
     assert s["zero"] == pytest.approx(0.3679, abs=0.015)
-    assert s["bad"] == 0
+    assert s["both"] / 20000 == pytest.approx(0.3679 ** 2, abs=0.015)  # samples are independent
 
 
 def test_out_of_bag_error_laws(spark, sf_small):
@@ -57,3 +101,22 @@ def test_out_of_bag_error_laws(spark, sf_small):
     assert r["oob_rows"] <= r["rows"]
     assert r["oob_rows"] >= 0.95 * r["rows"]
     assert r["oob_mse"] >= 0 and r["var_explained"] <= 1
+
+
+TWO_SESSIONS = """
+from churnlab.models import forest
+from churnlab.session import local_session
+found = []
+for cores in (2, 4):
+    spark = local_session(cores=cores, shuffle_partitions=cores)
+    rows = [(f"m{i % 90}", int(i * 37 % 100 < 30), *[(i * k % 50) if c != "gender" else "male" for k, c in enumerate(forest.PREDICTORS, 7)]) for i in range(600)]
+    df = spark.createDataFrame(rows, ["msno", "is_churn", *forest.PREDICTORS]).repartition(cores)
+    found.append([(p, round(v, 12)) for p, v in forest.permutation_importance(df, num_trees=5)])
+    spark.stop()
+assert found[0] == found[1], found
+"""
+
+
+def test_same_importance_on_two_and_four_cores():
+    """In a process of its own, as a session's cores can't be changed."""
+    subprocess.run([sys.executable, "-c", TWO_SESSIONS], check=True, cwd=Path(__file__).parents[1])
