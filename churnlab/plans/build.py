@@ -250,16 +250,19 @@ def export_matrix(build: StagedBuild, drop=("msno",), label_first: bool = True,
                   name: str = "matrix_csv") -> str:
     """Write the built matrix as CSV below ``<root>/<name>`` once; an export
     made after the matrix is not written again."""
-    target = f"{build.root}/{name}"
-    done = committed.latest_committed(build.spark, target)
-    if done and done.rsplit("/", 1)[-1] > build.committed_stages()["model"].rsplit("/", 1)[-1]:
-        return done
+    target, note = f"{build.root}/{name}", f"{build.root}/_exports/{name}"
+    model = build.committed_stages()["model"]
+    last = committed.latest_committed(build.spark, note)
+    if last and build.spark.read.text(last).first()[0] == model:
+        return target
     m = build.matrix()
     cols = [c for c in m.columns if c not in drop]
     if label_first:
         lead = [c for c in ("msno", "is_churn") if c in cols]
         cols = lead + [c for c in cols if c not in lead]
-    return csvio.write_csv(m.select(*cols), target)
+    csvio.write_csv(m.select(*cols), target)
+    committed.write(build.spark.createDataFrame([(model,)], "value string").coalesce(1), note, "text")
+    return target
 
 
 def build_matrix_job(spark: SparkSession, cohort_path: str, members_path: str,

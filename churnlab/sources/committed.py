@@ -91,6 +91,16 @@ def resolve(spark: SparkSession, path: str) -> str:
     return latest_committed(spark, path) or path
 
 
+def _save(df: DataFrame, folder: str, fmt: str, options: dict | None, single_file: bool, partition_by=()) -> None:
+    out = df.repartition(1) if single_file else df
+    writer = out.write.mode("errorifexists").format(fmt)
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(folder)
+
+
 def write(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None,
           single_file: bool = False, partition_by=()) -> str:
     """Write ``df`` as a new committed attempt of ``path``; returns the attempt folder.
@@ -99,17 +109,39 @@ def write(df: DataFrame, path: str, fmt: str = "parquet", options: dict | None =
     file; upstream work stays parallel (a shuffle, not a coalesce).
     """
     attempt = new_attempt(path)
-    out = df.repartition(1) if single_file else df
-    writer = out.write.mode("errorifexists").format(fmt)
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(attempt)
+    _save(df, attempt, fmt, options, single_file, partition_by)
     _record(df.sparkSession, path, attempt)
     return attempt
 
 
+def publish(df: DataFrame, path: str, fmt: str, options: dict | None = None, single_file: bool = False) -> str:
+    """Write ``df`` so that any program finds its files directly in ``path``; returns ``path``.
+
+    The rows are first written whole below ``path``. Then part files of an earlier write move to a
+    ``_replaced`` folder beside them, which readers skip, and the new ones take their place.
+    Nothing is deleted, and other files in ``path`` stay. ``_SUCCESS`` leaves first and arrives last,
+    so it is there only while the files are one whole write.
+    """
+    spark, base = df.sparkSession, path.rstrip("/")
+    attempt = new_attempt(base)
+    _save(df, attempt, fmt, options, single_file)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(base).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def move(source: str, target: str, last: bool) -> None:
+        names = [f.getPath().getName() for f in files.listStatus(hadoop.Path(source)) if f.isFile()]
+        names = [n for n in names if n.startswith("part-") or n == "_SUCCESS"]
+        if names:
+            files.mkdirs(hadoop.Path(target))
+        for name in sorted(names, key=lambda n: (n == "_SUCCESS") == last):
+            if not files.rename(hadoop.Path(f"{source}/{name}"), hadoop.Path(f"{target}/{name}")):
+                raise OSError(f"could not move {source}/{name} to {target}")
+
+    move(base, f"{base}/_replaced/{attempt.rsplit('/', 1)[-1]}", last=False)
+    move(attempt, base, last=True)
+    return path
+
+
 def read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
          options: dict | None = None) -> DataFrame:
     reader = spark.read.format(fmt)

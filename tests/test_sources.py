@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnlab.plans import build, matrices
 from churnlab.sources import committed, csvio, schemas
@@ -38,6 +39,30 @@ def test_csv_scan_binds_by_name_and_maps_markers(spark, tmp_dir):
     assert rows["d"] == ("d", 1, 1051, 'say "hi"  ', 9, 2017031)
 
 
+def test_csv_text_in_quotes_is_kept_exactly(spark, tmp_dir):
+    # Made-up notes: quoted markers, line breaks, doubled quotes next to commas.
+    notes = ["NA", "NaN", "", "two\nlines", "a\r\n\r\nb\n", 'x,"",y', '""', ',"', "\u2028 é🙂", "z" * 20_000, '"' * 3000]
+    rows = "".join(f'{i},"{n.replace(chr(34), chr(34) * 2)}",{i}.0\r\n' for i, n in enumerate(notes))
+    _write_text(f"{tmp_dir}/n/part-0.csv", "bd,msno,city\r\n" + rows + "97,NA,1\r\n98,,1\r\n99,NaN,NA\r\n")
+    _write_text(f"{tmp_dir}/n/part-1.csv", "bd,msno,city\n100,\"one line\",7\n")
+    schema = "msno string, bd int, city int"
+    exact = {i: (n, i) for i, n in enumerate(notes)} | {97: (None, 1), 98: (None, 1), 99: (None, None), 100: ("one line", 7)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # records reach over several blocks
+    try:
+        got = csvio.read_csv(spark, f"{tmp_dir}/n", T.StructType.fromDDL(schema)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == len(exact) and {r["bd"]: (r["msno"], r["city"]) for r in got} == exact
+
+
+def test_exports_are_plain_files_of_the_last_write(spark, tmp_dir):
+    path = f"{tmp_dir}/export"
+    for n in (50, 7):
+        csvio.write_csv(spark.range(n).repartition(3), path)
+        assert sorted(int(r["id"]) for r in spark.read.option("header", "true").csv(path).collect()) == list(range(n))
+    assert os.path.exists(f"{path}/_SUCCESS")
+
+
 def test_matrix_scan_drops_only_an_unnamed_index(spark, tmp_dir):
     _write_text(f"{tmp_dir}/with/part-0.csv", ",msno,bd\n0,a,30.0\n1,b,\n")
     _write_text(f"{tmp_dir}/without/part-0.csv", "msno,bd\na,30.0\n")
