@@ -50,10 +50,22 @@ def usage_aggregates(user_logs: DataFrame, key: str = "msno",
     )
 
 
+def merged(parts: DataFrame, latest: str, key: str = "msno") -> DataFrame:
+    """One row per key from aggregates of several parts of a table: the largest ``latest``, and
+    the sums of all other columns."""
+    return parts.groupBy(key).agg(F.max(latest).alias(latest), *[
+        F.sum(c).alias(c) for c in parts.columns if c not in (key, latest)])
+
+
 def transaction_summary(cohort: DataFrame, transactions: DataFrame, as_of: str = AS_OF,
                         cap: int = TRANSACTION_CAP) -> DataFrame:
     """Cohort rows with payment recency, frequency and totals."""
-    agg = transaction_aggregates(transactions)
+    return with_transactions(cohort, transaction_aggregates(transactions), as_of, cap)
+
+
+def with_transactions(cohort: DataFrame, agg: DataFrame, as_of: str = AS_OF,
+                      cap: int = TRANSACTION_CAP) -> DataFrame:
+    """The same from ``transaction_aggregates``."""
     trans_count = F.coalesce(F.col("trans_count"), F.lit(0)).cast("long")
     last = dates.decode_yyyymmdd("transaction_date", as_of)
     return (cohort.join(agg, "msno", "left")
@@ -69,7 +81,11 @@ def transaction_summary(cohort: DataFrame, transactions: DataFrame, as_of: str =
 def usage_summary(cohort: DataFrame, user_logs: DataFrame, as_of: str = AS_OF,
                   cap: int = USAGE_CAP) -> DataFrame:
     """Cohort rows with listening recency, frequency and totals."""
-    agg = usage_aggregates(user_logs)
+    return with_usage(cohort, usage_aggregates(user_logs), as_of, cap)
+
+
+def with_usage(cohort: DataFrame, agg: DataFrame, as_of: str = AS_OF, cap: int = USAGE_CAP) -> DataFrame:
+    """The same from ``usage_aggregates``."""
     count = F.coalesce(F.col("ulogs_count"), F.lit(0)).cast("long")
     last = dates.decode_yyyymmdd("date", as_of)
     return (cohort.join(agg, "msno", "left")

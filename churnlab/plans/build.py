@@ -6,7 +6,9 @@ Parquet, not the whole plan again), then the matrix CSV. Every write is a
 committed attempt (``churnlab.sources.committed``): a stage counts as done
 only when its attempt committed, a stopped run's partial output is never
 read, and a restarted run resumes at the first stage without a commit. A
-second run with everything committed writes nothing.
+second run with everything committed writes nothing. When an input has changed,
+only the stages made from it are written again; payment and usage totals are
+stored, so that new files are added without reading the old ones.
 
 Stage names of the training build: ``train``, ``mems``, ``trans_max_date``,
 ``trans_count``, ``trans_sum``, ``trans_last``, ``ulogs_max_date``,
@@ -21,15 +23,16 @@ import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlab import AS_OF
-from churnlab.operators import aggregates, blocks
+from churnlab.operators import aggregates, blocks, latest
 from churnlab.plans import matrices
-from churnlab.sources import committed, csvio
-from churnlab.sources.tables import ChurnTables, files_state, load_paths
+from churnlab.sources import committed, csvio, increments
+from churnlab.sources.tables import ChurnTables, load_paths, state_of
+
+INPUTS = ("cohort", "members", "transactions", "user_logs")
 
 MEMBER_STAGE_COLUMNS = ("bd", "gen_male", "gen_female", "gen_unk", "reg_via_3", "reg_via_4",
                         "reg_via_7", "reg_via_9", "reg_via_13", "reg_via_unk", "regdate",
@@ -61,26 +64,37 @@ class StagedBuild:
         return f"{self.root}/{stage}"
 
     def committed_stages(self) -> dict[str, str]:
-        """``{stage: committed folder}``, listed once (one small job) per build."""
+        """``{stage: committed folder}`` of the stages whose inputs are as they were, listed once per build."""
         if self._committed is None:
-            since = self._inputs_record()
+            since = self._input_records()
             self._committed = {stage: folder for stage, folder in
                                committed.committed_children(self.spark, self.root).items()
-                               if folder.rsplit("/", 1)[-1] > since}
+                               if folder.rsplit("/", 1)[-1] > max(since[i] for i in self.inputs_of(stage))}
         return self._committed
 
-    def _inputs_record(self) -> str:
-        """Name of the attempt that recorded these inputs, preset and reference date.
+    def _input_records(self) -> dict[str, str]:
+        """For each input table the name of the attempt that recorded its files, the preset and the
+        reference date.
 
         Only what was written after it belongs to this build. Other inputs, or the same files
         with new contents, give a new record, so nothing made from the old ones is reused.
         """
-        now = f"{self.preset.name} {self.as_of} {files_state(self.tables)}"
-        path = f"{self.root}/_inputs"
-        last = committed.latest_committed(self.spark, path)
-        if last is None or self.spark.read.text(last).first()[0] != now:
-            last = committed.write(self.spark.createDataFrame([(now,)], "value string").coalesce(1), path, "text")
-        return last.rsplit("/", 1)[-1]
+        out = {}
+        for name in INPUTS:
+            now = f"{self.preset.name} {self.as_of} {state_of(getattr(self.tables, name))}"
+            path = f"{self.root}/_inputs/{name}"
+            last = committed.latest_committed(self.spark, path)
+            if last is None or self.spark.read.text(last).first()[0] != now:
+                last = committed.write(self.spark.createDataFrame([(now,)], "value string").coalesce(1), path, "text")
+            out[name] = last.rsplit("/", 1)[-1]
+        return out
+
+    def inputs_of(self, stage: str) -> tuple[str, ...]:
+        """The input tables that a stage is made from."""
+        if stage.startswith(("trans_", "ulogs_")):
+            return "cohort", "transactions" if stage.startswith("trans_") else "user_logs"
+        return {self.cohort_stage: INPUTS[:1], "mems": INPUTS[:2], "model_mem": INPUTS[:2],
+                "model_trans": INPUTS[:3]}.get(stage, INPUTS)
 
     def done(self, stage: str) -> bool:
         return stage in self.committed_stages()
@@ -103,33 +117,28 @@ class StagedBuild:
         return self._cohort().join(members, "msno", "left").select(
             "msno", *self._label(), *[exprs[c].alias(c) for c in MEMBER_STAGE_COLUMNS + tuple(extra)])
 
-    def _transaction_summary(self) -> DataFrame:
+    def _kept(self, name: str, reduce, merge) -> DataFrame:
+        """A result over a payment or usage table that grows by files, brought up to date once per build."""
         with self._lock:
-            return self._transaction_summary_locked()
-
-    def _transaction_summary_locked(self) -> DataFrame:
-        if "tx" not in self._shared:
-            cohort = self._cohort()
-            if "is_churn" not in cohort.columns:
-                cohort = cohort.withColumn("is_churn", F.lit(None).cast("int"))
-            cap = (aggregates.TRANSACTION_CAP_FOREST if self.preset in (matrices.FOREST, matrices.WIDE)
-                   else aggregates.TRANSACTION_CAP)
-            self._shared["tx"] = aggregates.transaction_summary(
-                cohort, self.tables.transactions, self.as_of, cap).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._shared["tx"]
+            if name not in self._shared:
+                table = self.tables.user_logs if name == "usage" else self.tables.transactions
+                self._shared[name] = increments.up_to_date(table, f"{self.root}/_kept/{name}", reduce, merge)
+            return self._shared[name]
 
-    def _usage_summary(self) -> DataFrame:
-        with self._lock:
-            return self._usage_summary_locked()
+    def _labelled_cohort(self) -> DataFrame:
+        cohort = self._cohort()
+        return cohort if "is_churn" in cohort.columns else cohort.withColumn("is_churn", F.lit(None).cast("int"))
+
+    def _transaction_summary(self) -> DataFrame:
+        totals = self._kept("payments", aggregates.transaction_aggregates,
+                            lambda parts: aggregates.merged(parts, "transaction_date"))
+        cap = (aggregates.TRANSACTION_CAP_FOREST if self.preset in (matrices.FOREST, matrices.WIDE)
+               else aggregates.TRANSACTION_CAP)
+        return aggregates.with_transactions(self._labelled_cohort(), totals, self.as_of, cap)
 
-    def _usage_summary_locked(self) -> DataFrame:
-        if "ul" not in self._shared:
-            cohort = self._cohort()
-            if "is_churn" not in cohort.columns:
-                cohort = cohort.withColumn("is_churn", F.lit(None).cast("int"))
-            self._shared["ul"] = aggregates.usage_summary(
-                cohort, self.tables.user_logs, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._shared["ul"]
+    def _usage_summary(self) -> DataFrame:
+        totals = self._kept("usage", aggregates.usage_aggregates, lambda parts: aggregates.merged(parts, "date"))
+        return aggregates.with_usage(self._labelled_cohort(), totals, self.as_of)
 
     def _tx(self, *cols) -> DataFrame:
         return self._transaction_summary().select("msno", *self._label(), *cols)
@@ -139,7 +148,9 @@ class StagedBuild:
 
     def _last(self) -> DataFrame:
         exprs = blocks.payment_expressions(self.as_of)
-        rows = blocks.join_last_day_payments(self._cohort(), self.tables.transactions, self.preset.one_row_per_member)
+        # The last-day rows of old and new payments together hold those of all.
+        latest_day = self._kept("last_payments", latest.latest_rows, latest.latest_rows)
+        rows = blocks.join_last_day_payments(self._cohort(), latest_day, self.preset.one_row_per_member)
         return rows.select(
             "msno", *self._label(), *[exprs[c].alias(c) for c in LAST_STAGE_COLUMNS])
 
@@ -228,8 +239,6 @@ class StagedBuild:
                         del pending[n]
             return written
         finally:
-            for df in self._shared.values():
-                df.unpersist()
             self._shared.clear()
 
     def matrix(self) -> DataFrame:

@@ -62,11 +62,20 @@ def load_paths(spark: SparkSession, cohort_path: str, members_path: str,
     )
 
 
-def files_state(tables: ChurnTables) -> int:
-    """A number that changes with the files behind ``tables``: their paths, sizes and times."""
-    frames = (tables.cohort, tables.members, tables.transactions, tables.user_logs)
-    files = [f for df in frames for f in df.inputFiles()]
+def files_of(df: DataFrame) -> DataFrame:
+    """file_path, modificationTime and length of the files behind ``df``."""
+    spark, files = df.sparkSession, df.inputFiles()
     if not files:
-        return 0
-    state = F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))
-    return int(tables.cohort.sparkSession.read.format("binaryFile").load(files).agg(state).first()[0])
+        return spark.createDataFrame([], "file_path string, modificationTime timestamp, length long")
+    return (spark.read.format("binaryFile").load(files)
+            .select(F.col("_metadata.file_path").alias("file_path"), "modificationTime", "length"))
+
+
+def state_of(df: DataFrame) -> int:
+    """A number that changes with the files behind ``df``: their paths, sizes and times."""
+    state = F.sum(F.xxhash64("file_path", "modificationTime", "length").cast("decimal(38,0)"))
+    return int(files_of(df).agg(state).first()[0] or 0)
+
+
+def files_state(tables: ChurnTables) -> tuple[int, ...]:
+    return tuple(state_of(df) for df in (tables.cohort, tables.members, tables.transactions, tables.user_logs))

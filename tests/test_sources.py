@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from churnlab.plans import build, matrices
 from churnlab.sources import committed, csvio, schemas
-from churnlab.sources.tables import ChurnTables, read_table
+from churnlab.sources.tables import ChurnTables, load_tables, read_table, typed
 from churnlab.streaming import payments, usage
 from compare import assert_matches_sql
 
@@ -112,6 +112,38 @@ def test_stopped_build_resumes_and_matches_one_run(spark, tmp_dir, sf_small):
     assert_matches_sql(second.matrix(), matrices.TRAIN_MATRIX_LINEAR_SQL, sf_small)
 
 
+def test_a_new_day_of_logs_is_added_to_stored_totals(spark, tmp_dir, sf_small):
+    tables_dir = f"{tmp_dir}/tables"
+    for name in ("train_cohort", "members", "transactions"):
+        read_table(spark, sf_small, name).write.parquet(f"{tables_dir}/{name}.parquet")
+    logs, path = read_table(spark, sf_small, "user_logs"), f"{tables_dir}/user_logs.parquet"
+    logs.where("date < 20170320 or date is null").coalesce(2).write.parquet(path)
+    build.StagedBuild(spark, load_tables(spark, tables_dir), f"{tmp_dir}/b").run()
+    # Old files become unreadable but look unchanged, so any attempt to read them again fails.
+    old, kept = [f"{path}/{f}" for f in os.listdir(path) if f.endswith(".parquet")], {}
+    for f in old:
+        with open(f, "rb") as fh:
+            kept[f] = fh.read()
+        times = os.stat(f)
+        with open(f, "r+b") as fh:
+            fh.write(b"x" * times.st_size)
+        os.utime(f, ns=(times.st_atime_ns, times.st_mtime_ns))
+    logs.where("date >= 20170320").coalesce(1).write.mode("append").parquet(path)
+    spark.catalog.clearCache()
+    same = [read_table(spark, tables_dir, t) for t in ("train_cohort", "members", "transactions")]
+    days = typed(spark.read.schema(schemas.USER_LOGS).parquet(path), schemas.USER_LOGS)
+    second = build.StagedBuild(spark, ChurnTables(*same, days), f"{tmp_dir}/b")
+    assert set(second.run()) == {"ulogs_max_date", "ulogs_count", "ulogs_sum", "model"}
+    assert_matches_sql(second.matrix(), matrices.TRAIN_MATRIX_LINEAR_SQL, sf_small)
+    # An old file with other contents is read again, with all the rest.
+    for f, content in kept.items():
+        with open(f, "wb") as fh:
+            fh.write(content)
+    third = build.StagedBuild(spark, load_tables(spark, tables_dir), f"{tmp_dir}/b")
+    assert "ulogs_sum" in third.run() and "mems" not in third.run()
+    assert_matches_sql(third.matrix(), matrices.TRAIN_MATRIX_LINEAR_SQL, sf_small)
+
+
 def _arrive(spark, rows, schema, folder):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
 
