@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -92,15 +93,14 @@ class Encoder:
     def _forget(self) -> None:
         """Keep the words of the last batch, or none where they alone take half of the memory."""
         recent = {w: self.words[w] for w in self.recent if w in self.words}
-        self.size = self._bytes(recent)
+        self.size = self._bytes(recent, len(recent))
         if self.size > CACHED_BYTES // 2:
             recent, self.size = {}, 0
         self.words, self.tails, self.spaced = recent, {}, self.spaced.intersection(recent)
 
-    @staticmethod
-    def _bytes(words: dict[str, bytes]) -> int:
-        """Memory of some words and their ids, at up to four bytes a character."""
-        return len(words) * _ENTRY_BYTES + 4 * sum(map(len, words)) + sum(map(len, words.values()))
+    def _bytes(self, words: Iterable[str], entries: int) -> int:
+        """Memory of words and their ids, at up to four bytes a character."""
+        return entries * _ENTRY_BYTES + 4 * sum(map(len, words)) + sum(map(len, map(self.words.__getitem__, words)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
@@ -112,7 +112,7 @@ class Encoder:
         words = set().union(*parts)
         new, before = [w for w in words if w not in self.words], len(self.words)
         self._learn(new)
-        self.size += self._bytes({w: self.words[w] for w in new}) + (len(self.words) - before - len(new)) * _ENTRY_BYTES
+        self.size += self._bytes(new, len(self.words) - before)
         self.recent = words
         get, skip = self.words.__getitem__, len(self.line_feed)
         out = [b"".join(map(get, p))[skip:] for p in parts]

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 
-from churnlab.llm import queries
+from churnlab.llm import queries, token_files
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -35,3 +36,13 @@ def test_personal_data_columns_with_added_spans(spark, tmp_path):
         assert [out[i][f"n_{k}"] for k in PATTERNS] == [len(v) for v in base.values()]
         assert out[i].base_sha256 == hashlib.sha256(listed(base).encode()).hexdigest()
         assert out[i].spans == listed(every)
+
+
+def test_word_cache_stays_bounded_on_texts_without_blanks(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_BYTES", 200_000)
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i in range(12):
+        texts = [chr(0x4E00 + i) * 20_000, f"plain words {i} again", f"one\n\n two\t{i}"]
+        assert encoder.encode(texts) == encoder._ids(texts)
+        # Besides the bound, a batch of its own: 20,000 characters of up to 20 bytes.
+        assert sum(map(len, encoder.words.values())) < 200_000 + 400_000
