@@ -7,12 +7,12 @@ holds a whole feature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlab.operators.quantiles import running_totals
 from churnlab.plans import matrices
 from churnlab.plans.sqltext import nan_null
-from churnlab.session import materialize
 from churnlab.sources.tables import load_tables
 
 BANDS = 10
@@ -37,25 +37,6 @@ def long_form(matrix: DataFrame, features: tuple[str, ...], *keep: str) -> DataF
     return matrix.select(*keep, F.inline(pairs))
 
 
-def running_totals(histogram: DataFrame, counts: tuple[str, ...]) -> DataFrame:
-    """``histogram`` (one row per feature and value) with, for each of ``counts``, ``<c>_before``,
-    its sum over the feature's smaller values, and ``<c>_all``, its sum over the feature.
-
-    The values are cut into ranges that are written once, so a repeated task sees the same ranges.
-    """
-    ranges = materialize(histogram.repartitionByRange("feature", "value")
-                         .withColumn("range", F.spark_partition_id()), "value-ranges")
-    feature = Window.partitionBy("feature")
-    earlier = feature.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranges.groupBy("feature", "range").agg(*[F.sum(c).alias(c) for c in counts])
-    offsets = sums.select("feature", "range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_offset") for c in counts],
-                          *[F.sum(c).over(feature).alias(f"{c}_all") for c in counts])
-    smaller = Window.partitionBy("feature", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{c}_before": F.col(f"{c}_offset") + F.coalesce(F.sum(c).over(smaller), F.lit(0)) for c in counts}
-    return (ranges.join(offsets, ["feature", "range"]).withColumns(before)
-            .drop("range", *[f"{c}_offset" for c in counts]))
-
-
 def churn_bands(matrix: DataFrame, features: tuple[str, ...] = BANDED_FEATURES, bands: int = BANDS) -> DataFrame:
     """Rows, churners and churn rate of each feature's bands of about equally many rows.
 
@@ -66,7 +47,7 @@ def churn_bands(matrix: DataFrame, features: tuple[str, ...] = BANDED_FEATURES,
                  .agg(F.count("*").alias("rows"), F.count("value").alias("filled"),
                       F.coalesce(F.sum("is_churn"), F.lit(0)).alias("churners")))
     band = F.when(F.col("value").isNotNull(), F.expr(f"int(1 + {bands} * filled_before div filled_all)"))
-    return (running_totals(histogram, ("filled",)).groupBy("feature", band.alias("band"))
+    return (running_totals(histogram, "feature", "value", ("filled",)).groupBy("feature", band.alias("band"))
             .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"),
                  F.sum("rows").alias("rows"), F.sum("churners").alias("churners"))
             .withColumn("churn_rate", F.col("churners") / F.col("rows")))
@@ -84,7 +65,7 @@ def drift(train: DataFrame, score: DataFrame, features: tuple[str, ...] = COMPAR
                                                      F.sum(1 - F.col("trained")).alias("score_rows"))
     sides = ("train", "score")
     filled = {f"{s}_filled": F.when(F.col("value").isNotNull(), F.col(f"{s}_rows")).otherwise(0) for s in sides}
-    ranked = running_totals(histogram.withColumns(filled), tuple(filled))
+    ranked = running_totals(histogram.withColumns(filled), "feature", "value", tuple(filled))
     share = {s: F.try_divide(F.col(f"{s}_filled_before") + F.col(f"{s}_filled"), F.col(f"{s}_filled_all")) for s in sides}
     total = {s: F.sum(f"{s}_rows") for s in sides}
     return ranked.groupBy("feature").agg(
