@@ -85,6 +85,16 @@ def test_bounded_fits_still_score_every_row(planted):
     assert forest.predict(model, planted).count() == 1250
 
 
+def test_large_fits_keep_to_a_fixed_number_of_partitions(planted, monkeypatch):
+    seen = []
+    fit = forest.Pipeline.fit
+    monkeypatch.setattr(forest.Pipeline, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()) or fit(self, data))
+    monkeypatch.setattr(forest, "FOREST_ROWS_PER_PARTITION", 20)  # as many partitions as a large table would ask for
+    model = forest.fit_forest(planted, num_trees=2)
+    assert seen == [24]
+    assert forest.predict(model, planted).count() == 1250
+
+
 def test_bootstrap_weights_are_poisson_like(spark):
     df = spark.range(20000).withColumnRenamed("id", "row_id")
     w = df.select(forest.bootstrap_weight("row_id", 3, 11).alias("w"),
