@@ -7,6 +7,7 @@ import sys
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from churnlab.models import forest
@@ -95,6 +96,16 @@ def test_large_fits_keep_to_a_fixed_number_of_partitions(planted, monkeypatch):
     assert forest.predict(model, planted).count() == 1250
 
 
+def test_permuted_rows_are_scored_at_once_and_by_many_tasks(planted, monkeypatch):
+    seen = []
+    score = RandomForestRegressionModel.transform
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", lambda self, data: seen.append(data.rdd.getNumPartitions()) or score(self, data))
+    monkeypatch.setattr(forest, "SCORED_ROWS", 20, raising=False)
+    held = forest.holdout_split(planted)[1].count()
+    rise = dict(forest.permutation_importance(planted, num_trees=3))
+    assert seen == [-(-held // 20)] and max(rise, key=rise.get) == "total_secs"
+
+
 def test_bootstrap_weights_are_poisson_like(spark):
     df = spark.range(20000).withColumnRenamed("id", "row_id")
     w = df.select(forest.bootstrap_weight("row_id", 3, 11).alias("w"),
