@@ -46,3 +46,14 @@ def test_word_cache_stays_bounded_on_texts_without_blanks(monkeypatch):
         assert encoder.encode(texts) == encoder._ids(texts)
         # Besides the bound, a batch of its own: 20,000 characters of up to 20 bytes.
         assert sum(map(len, encoder.words.values())) < 200_000 + 400_000
+
+
+def test_words_met_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED_BYTES", 20_000)
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain, sent = encoder._ids, []
+    monkeypatch.setattr(encoder, "_ids", lambda texts: sent.extend(texts) or plain(texts))
+    for text in ("two frequent words", "two frequent words", " ".join(f"rare{i}" for i in range(1000)), "other words and frequent ones"):
+        assert encoder.encode([text]) == plain([text])
+    assert encoder.size < 20_000
+    assert sum("frequent" in text for text in sent) == 1
